@@ -34,3 +34,43 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     expected = duck_views(data_dir).execute(sql).df()
     assert_same(job(spark, data_dir), expected)
+
+
+from tripwright.plans import raw_queries as RQ
+
+RAW_CASES = [
+    (RQ.raw_period_counts, RQ.RAW_PERIOD_COUNTS_SQL),
+    (RQ.distinct_source_periods, RQ.DISTINCT_SOURCE_PERIODS_SQL),
+    (RQ.missing_periods, RQ.MISSING_PERIODS_SQL),
+    (RQ.late_trip_report, RQ.LATE_TRIP_REPORT_SQL),
+    (RQ.duplicate_raw_rows, RQ.DUPLICATE_RAW_ROWS_SQL),
+    (RQ.rejected_trips_by_rule, RQ.REJECTED_TRIPS_BY_RULE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", RAW_CASES, ids=[c[0].__name__ for c in RAW_CASES])
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_raw_matches_reference_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    expected = duck_views(data_dir).execute(sql).df()
+    assert_same(job(spark, data_dir), expected)
+
+
+def test_missing_periods_of_the_input(spark, sf_mid):
+    got = [tuple(r) for r in RQ.missing_periods(spark, sf_mid).collect()]
+    assert got == [("green", 2024, 7, "green_tripdata_2024-07.parquet"),
+                   ("yellow", 2025, 12, "yellow_tripdata_2025-12.parquet")]
+
+
+def test_schema_drift_report(spark, sf_mid):
+    rows = {(r.service_type, r.source_year, r.source_month): r
+            for r in RQ.schema_drift_report(spark, sf_mid).collect()}
+    feb = rows[("yellow", 2023, 2)]
+    assert feb.absent_columns == ["airport_fee", "cbd_congestion_fee"]
+    assert feb.renamed_columns == ["Airport_fee", "DOLocationID", "PULocationID", "RatecodeID", "VendorID"]
+    assert feb.recast_columns == ["passenger_count", "payment_type", "ratecodeid"]
+    assert rows[("yellow", 2025, 3)].absent_columns == []
+    green = rows[("green", 2024, 1)]
+    assert green.absent_columns == ["cbd_congestion_fee"]
+    assert green.renamed_columns == ["DOLocationID", "PULocationID", "RatecodeID", "VendorID"]
+    assert green.recast_columns == ["ehail_fee", "passenger_count", "payment_type", "ratecodeid"]
