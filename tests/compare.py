@@ -12,6 +12,8 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)

@@ -150,10 +150,10 @@ TOP_VALUES_SQL = with_splits("""
 , long AS (""" + "\nUNION ALL\n".join(
     f"SELECT split, '{c}' AS column, CAST({c} AS VARCHAR) AS value FROM splits" for c in S.CATEGORICAL_FEATURES) + """),
 tot AS (SELECT split, COUNT(*) AS n FROM splits GROUP BY split),
-cnt AS (SELECT split, column, value, COUNT(*) AS count,
-          ROW_NUMBER() OVER (PARTITION BY split, column ORDER BY COUNT(*) DESC, value) AS rank
-        FROM long WHERE value IS NOT NULL GROUP BY split, column, value)
-SELECT cnt.split, column, CAST(rank AS INTEGER) AS rank, value, count, count * 100.0 / n AS share_pct
+cnt AS (SELECT split, "column", value, COUNT(*) AS count,
+          ROW_NUMBER() OVER (PARTITION BY split, "column" ORDER BY COUNT(*) DESC, value) AS rank
+        FROM long WHERE value IS NOT NULL GROUP BY split, "column", value)
+SELECT cnt.split, "column", CAST(rank AS INTEGER) AS rank, value, count, count * 100.0 / n AS share_pct
 FROM cnt JOIN tot ON cnt.split = tot.split WHERE rank <= 10
 """)
 
@@ -497,3 +497,42 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tripwright.plans.splits_store import train_and_evaluate as run
     return run(spark, data_dir)
+
+
+NULL_COUNTS_SQL = with_splits("\nUNION ALL\n".join(
+    f"SELECT split, '{c}' AS column, COUNT(*) AS rows, COUNT(*) - COUNT({c}) AS nulls, "
+    f"(COUNT(*) - COUNT({c})) * 100.0 / COUNT(*) AS null_pct FROM splits GROUP BY split"
+    for c in S.FRAME_NAMES))
+
+SHAPE_MOMENTS_SQL = with_splits("""
+, v AS (SELECT split, 'total_amount' AS column, total_amount AS v FROM splits
+        UNION ALL SELECT split, 'log1p_total_amount', ln(1 + total_amount) FROM splits)
+SELECT split, "column", COUNT(v) AS n,
+  CASE WHEN COUNT(v) >= 4 AND MIN(v) < MAX(v) THEN skewness(v) END AS skewness,
+  CASE WHEN COUNT(v) >= 4 AND MIN(v) < MAX(v) THEN kurtosis(v) END AS kurtosis
+FROM v WHERE v IS NOT NULL GROUP BY split, "column"
+""")
+
+BOX_STATS_SQL = with_splits("""
+, long AS (""" + "\nUNION ALL\n".join(
+    f"SELECT split, '{c}' AS column, CAST({c} AS DOUBLE) AS v FROM splits" for c in P.NUMERIC_WITH_TARGET) + """),
+q AS (SELECT split, "column", quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+        quantile_cont(v, 0.75) AS q3 FROM long WHERE v IS NOT NULL GROUP BY split, "column")
+SELECT q.split, q."column", q1, median, q3,
+  MIN(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  MAX(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  COUNT(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1)) AS outliers_low,
+  COUNT(*) FILTER (WHERE v > q3 + 1.5 * (q3 - q1)) AS outliers_high
+FROM q JOIN long l ON l.split = q.split AND l."column" = q."column"
+GROUP BY q.split, q."column", q1, median, q3
+""")
+
+CORRELATION_MATRIX_SQL = with_splits("""
+, t AS (SELECT * FROM splits WHERE split = 'train'),
+long AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+    f"CASE WHEN VAR_SAMP(CAST({a} AS DOUBLE)) > 0 AND VAR_SAMP(CAST({b} AS DOUBLE)) > 0 "
+    f"THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP({a}, {b}) / SQRT(VAR_SAMP(CAST({a} AS DOUBLE)) * VAR_SAMP(CAST({b} AS DOUBLE))))) END AS corr FROM t"
+    for a in P.NUMERIC_WITH_TARGET for b in P.NUMERIC_WITH_TARGET) + """)
+SELECT * FROM long
+""")
