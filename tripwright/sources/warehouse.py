@@ -42,7 +42,16 @@ def create_table(spark: SparkSession, name: str, columns, location: str) -> str:
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Replace every row of an unpartitioned table."""
-    df.select(*table_columns(spark, name)).write.insertInto(name, overwrite=True)
+    with session_conf(df.sparkSession, {OVERWRITE_MODE: "static"}):
+        df.select(*table_columns(spark, name)).write.insertInto(name, overwrite=True)
+    _refresh(spark, df, name)
+
+
+def _refresh(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Drop cached file listings of ``name`` in both sessions involved."""
+    spark.catalog.refreshTable(name)
+    if df.sparkSession is not spark:
+        df.sparkSession.catalog.refreshTable(name)
 
 
 def table_columns(spark: SparkSession, name: str) -> list[str]:
@@ -51,15 +60,21 @@ def table_columns(spark: SparkSession, name: str) -> list[str]:
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Write ``df`` into ``name``, replacing only the partitions it has rows for."""
+    """Write ``df`` into ``name``, replacing only the partitions it has rows for.
+
+    The overwrite mode is set on the frame's own session: a streaming
+    micro-batch runs in a session cloned from the caller's.
+    """
     cols = table_columns(spark, name)
-    with session_conf(spark, {OVERWRITE_MODE: "dynamic"}):
+    with session_conf(df.sparkSession, {OVERWRITE_MODE: "dynamic"}):
         df.select(*cols).write.insertInto(name, overwrite=True)
+    _refresh(spark, df, name)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Append ``df`` to ``name``; partitions are created as rows arrive."""
     df.select(*table_columns(spark, name)).write.insertInto(name, overwrite=False)
+    _refresh(spark, df, name)
 
 
 def _literal(v) -> str:
@@ -85,6 +100,7 @@ def empty_partitions(spark: SparkSession, name: str, specs: Iterable[dict]) -> N
                                + [f"CAST(NULL AS {types[c]}) AS `{c}`" for c in free])
             parts = ", ".join([f"`{k}` = {_literal(v)}" for k, v in spec.items()] + [f"`{c}`" for c in free])
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({parts}) SELECT {select} WHERE false")
+    spark.catalog.refreshTable(name)
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
