@@ -97,7 +97,8 @@ def test_sgd_non_finite_fails(spark):
         G.to_model(fit)
 
 
-def test_exact_quantiles_against_numpy(spark):
+@pytest.mark.parametrize("limit", [0, 10**9], ids=["sketch_and_bracket", "in_memory"])
+def test_exact_quantiles_against_numpy(spark, limit):
     rng = np.random.default_rng(0)
     rows = [("hot", float(v)) for v in rng.normal(size=30000)]
     rows += [("ties", float(v)) for v in rng.integers(0, 3, size=5000)]
@@ -105,7 +106,7 @@ def test_exact_quantiles_against_numpy(spark):
     rows += [("hot", None), ("four", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     probs = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, in_memory_limit=limit).collect()}
     by = {}
     for g, v in rows:
         if v is not None and not math.isnan(v):
@@ -120,7 +121,8 @@ def test_exact_quantiles_against_numpy(spark):
 
 def test_box_stats_constant_and_outliers(spark):
     rows = [("c", 5.0)] * 10 + [("o", float(v)) for v in [1, 2, 3, 4, 5, 6, 7, 8, 100]]
-    b = {r.g: r for r in box_stats(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()}
+    b = {r.g: r for r in box_stats(spark.createDataFrame(rows, "g string, v double"), ["g"], "v",
+                                   in_memory_limit=0).collect()}
     c = b["c"]
     assert (c.q1, c.median, c.q3, c.lower_whisker, c.upper_whisker) == (5.0, 5.0, 5.0, 5.0, 5.0)
     assert c.outliers_low == 0 and c.outliers_high == 0

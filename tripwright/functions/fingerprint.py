@@ -10,21 +10,33 @@ from pyspark.sql import Column, functions as F
 
 
 def timestamp_text(ts: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' of a wall-clock time."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """'YYYY-MM-DD HH:MM:SS' of a wall-clock time.
+
+    The ``timestamp_ntz`` text form never passes through the session time
+    zone (formatting would, and would shift times inside a daylight-saving
+    gap); sub-second digits are cut.
+    """
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def double_text(x: Column) -> Column:
     """The shortest decimal text of a double, without a trailing '.0'.
 
-    Spark prints very large and very small magnitudes in scientific notation;
-    those go through a decimal so the text stays plain.
+    Whole values print as integers; other values use Spark's shortest
+    round-trip text, which is plain decimal for magnitudes in [1e-3, 1e7).
+    Outside that range Spark would print scientific notation, so those go
+    through a decimal with trailing zeros cut. Only cheap numeric checks run
+    per row; the regular expressions touch the rare values outside the range.
     """
-    s = x.cast("string")
-    plain = F.regexp_replace(s, r"\.0$", "")
+    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
+    plain_range = (F.abs(x) >= F.lit(1e-3)) & (F.abs(x) < F.lit(1e7))
     via_decimal = F.regexp_replace(
         F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
-    return F.when(s.contains("E") & via_decimal.isNotNull(), via_decimal).otherwise(plain)
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+             .when(whole & (x == 0) & (x.cast("string") == F.lit("-0.0")), F.lit("-0"))
+             .when(whole, x.cast("long").cast("string"))
+             .when(plain_range | F.isnan(x) | via_decimal.isNull(), x.cast("string"))
+             .otherwise(via_decimal))
 
 
 def trip_id(service: Column, pickup: Column, dropoff: Column, pu: Column, do: Column,

@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, functions as F
 
 UNKNOWN = "Unknown"
 
-# Largest zone lookup sent whole to every task; a bigger one is joined by shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest lookup sent whole to every task; a bigger one is joined by shuffle.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the row count is bounded.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a frame, from file sizes; runs no job."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only when the frame's estimated size is bounded.
 
     Beyond the bound the frame is returned unhinted and the join runs as a
     shuffle join, with AQE splitting skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def enrich_zones(trips: DataFrame, zones: DataFrame, pu_col: str = "pu_location_id",

@@ -18,6 +18,16 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_ACCURACY = 10000
 
+# Groups up to this many values take Spark's exact ``percentile``, which keeps
+# a group's distinct values in one buffer; larger groups take the sketch and
+# bracket path, whose memory does not grow with the group.
+IN_MEMORY_GROUP_LIMIT = 2_000_000
+
+
+def _largest_group(data: DataFrame, keys: Sequence[str]) -> int:
+    row = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
 
 def unpivot_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                    name: str = "column", value: str = "value") -> DataFrame:
@@ -31,8 +41,8 @@ def _clean(df: DataFrame, value: str) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    names: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY,
+                    in_memory_limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
     """Per group of ``keys``: n and the exact quantile of ``value`` at each prob.
 
     NULL and NaN values are ignored. Output columns: keys, n, then one column
@@ -41,6 +51,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     data = _clean(df.select(*keys, F.col(value).cast("double").alias("_v")), "_v")
+    if _largest_group(data, keys) <= in_memory_limit:
+        q = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]))
+        return data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+            *keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
     margin = 3.0 / accuracy
     sketch_probs = []
     for p in probs:
@@ -107,7 +121,7 @@ def _select_in_brackets(data: DataFrame, keys: list[str], brackets: DataFrame) -
 
 
 def box_stats(df: DataFrame, keys: Sequence[str], value: str,
-              accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+              accuracy: int = DEFAULT_ACCURACY, in_memory_limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, outlier counts.
 
     Output: keys, n, q1, median, q3, iqr, lower_whisker, upper_whisker,
@@ -115,7 +129,8 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str,
     """
     keys = list(keys)
     data = _clean(df.select(*keys, F.col(value).cast("double").alias("_v")), "_v")
-    q = exact_quantiles(data, keys, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy)
+    q = exact_quantiles(data, keys, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy,
+                        in_memory_limit)
     q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
           .withColumn("_lf", F.col("q1") - 1.5 * F.col("iqr"))
           .withColumn("_uf", F.col("q3") + 1.5 * F.col("iqr")))

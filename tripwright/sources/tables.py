@@ -17,9 +17,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one large row group reads as one or two tasks,
+    leaving every other core idle for the whole per-row projection. Only
+    then is it spread round-robin; a large input already has many splits and
+    passes through untouched, so big scans never pay for this shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     """A service's trip rows as delivered, with ``source_file`` naming each row's file."""
-    return read_table(spark, data_dir, TRIP_TABLES[service])
+    return spread_small_input(read_table(spark, data_dir, TRIP_TABLES[service]))
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
