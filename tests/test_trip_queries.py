@@ -25,6 +25,8 @@ CASES = [
     (Q.obt_period_counts, Q.OBT_PERIOD_COUNTS_SQL),
     (Q.trip_id_collisions, Q.TRIP_ID_COLLISIONS_SQL),
     (Q.zone_enrichment_gaps, Q.ZONE_ENRICHMENT_GAPS_SQL),
+    (Q.airport_trip_summary, Q.AIRPORT_TRIP_SUMMARY_SQL),
+    (Q.monthly_revenue_trend, Q.MONTHLY_REVENUE_TREND_SQL),
 ]
 
 

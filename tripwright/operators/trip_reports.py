@@ -176,3 +176,37 @@ def trip_id_collisions(obt: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(inputs).alias("distinct_inputs"))
                .where(F.col("rows") >= 2)
                .orderBy(F.desc("rows"), F.asc("trip_id")))
+
+
+def airport_trip_summary(obt: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips starting or ending in an airport zone, per service and period.
+
+    Airport zones are the lookup lines whose service_zone is 'Airports'; the
+    id list is a bounded slice of the lookup, joined by broadcast.
+    """
+    airports = zones.where(F.col("service_zone") == "Airports").select(
+        F.col("locationid").alias("_aid")).distinct()
+    ap = F.broadcast(airports)
+    flagged = (obt.join(ap.withColumnRenamed("_aid", "_pu_air"), F.col("pu_location_id") == F.col("_pu_air"), "left")
+                  .join(ap.withColumnRenamed("_aid", "_do_air"), F.col("do_location_id") == F.col("_do_air"), "left"))
+    pu, do = F.col("_pu_air").isNotNull(), F.col("_do_air").isNotNull()
+    return (flagged.where(pu | do)
+                   .groupBy("service_type", "partition_year", "partition_month")
+                   .agg(F.count(F.lit(1)).alias("trips"), F.count_if(pu).alias("airport_pickups"),
+                        F.count_if(do).alias("airport_dropoffs"), F.avg("total_amount").alias("avg_total"),
+                        F.avg("trip_distance").alias("avg_distance"),
+                        F.sum(F.col("airport_fee").cast(MONEY_SUM_TYPE)).cast("double").alias("airport_fees")))
+
+
+def monthly_revenue_trend(obt: DataFrame) -> DataFrame:
+    """Trips and revenue per service and period, with the change on the previous period."""
+    monthly = obt.groupBy("service_type", "partition_year", "partition_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("total_amount").cast(MONEY_SUM_TYPE)).cast("double").alias("revenue"))
+    w = Window.partitionBy("service_type").orderBy("partition_year", "partition_month")
+    prev = F.lag("revenue").over(w)
+    prev_trips = F.lag("trips").over(w)
+    return monthly.select(
+        "*", prev.alias("prev_revenue"),
+        F.when(prev > 0, (F.col("revenue") - prev) / prev * 100.0).alias("revenue_change_pct"),
+        F.when(prev_trips > 0, (F.col("trips") - prev_trips) / prev_trips * 100.0).alias("trips_change_pct"))

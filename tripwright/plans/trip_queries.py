@@ -336,3 +336,39 @@ SELECT u.location_id,
 FROM uses u LEFT JOIN lines l ON l.location_id = u.location_id
 WHERE u.location_id IS NULL OR COALESCE(l.zone_lines, 0) <> 1
 """)
+
+
+def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips starting or ending at an airport zone, per service and month."""
+    return R.airport_trip_summary(inputs.obt(spark, data_dir), inputs.zones(spark, data_dir))
+
+
+AIRPORT_TRIP_SUMMARY_SQL = with_obt("""
+, ap AS (SELECT DISTINCT LocationID AS id FROM taxi_zones WHERE service_zone = 'Airports')
+SELECT service_type, partition_year, partition_month, COUNT(*) AS trips,
+  COUNT(*) FILTER (WHERE pu_location_id IN (SELECT id FROM ap)) AS airport_pickups,
+  COUNT(*) FILTER (WHERE do_location_id IN (SELECT id FROM ap)) AS airport_dropoffs,
+  AVG(total_amount) AS avg_total, AVG(trip_distance) AS avg_distance,
+  CAST(SUM(CAST(airport_fee AS DECIMAL(20,6))) AS DOUBLE) AS airport_fees
+FROM obt
+WHERE pu_location_id IN (SELECT id FROM ap) OR do_location_id IN (SELECT id FROM ap)
+GROUP BY service_type, partition_year, partition_month
+""")
+
+
+def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips and revenue per service with the change on the previous month."""
+    return R.monthly_revenue_trend(inputs.obt(spark, data_dir))
+
+
+MONTHLY_REVENUE_TREND_SQL = with_obt("""
+, m AS (SELECT service_type, partition_year, partition_month, COUNT(*) AS trips,
+          CAST(SUM(CAST(total_amount AS DECIMAL(20,6))) AS DOUBLE) AS revenue
+        FROM obt GROUP BY service_type, partition_year, partition_month)
+SELECT *, LAG(revenue) OVER w AS prev_revenue,
+  CASE WHEN LAG(revenue) OVER w > 0 THEN (revenue - LAG(revenue) OVER w) / LAG(revenue) OVER w * 100.0 END
+    AS revenue_change_pct,
+  CASE WHEN LAG(trips) OVER w > 0 THEN (trips - LAG(trips) OVER w) * 100.0 / LAG(trips) OVER w END
+    AS trips_change_pct
+FROM m WINDOW w AS (PARTITION BY service_type ORDER BY partition_year, partition_month)
+""")
