@@ -67,19 +67,37 @@ def _kernels():
         n, sx, sy, xtx, xty, yty = st
         return float(yty - 2 * w @ xty - 2 * b * sy + w @ xtx @ w + 2 * b * (w @ sx) + n * b * b)
 
-    def one_pass(x, y, idx, w, b, lr, alpha, rng):
+    def one_pass(x, y, idx, w, b, lr, alpha, rng, block=64):
+        """One epoch of per-row updates, computed a block of rows at a time.
+
+        Within a block of m rows the residuals r_i = x_i·w_i + b_i − y_i of
+        the sequential updates satisfy a unit lower-triangular system built
+        from the block's Gram matrix, so the block's m updates, its final
+        weights and the sum of its iterates follow from a few small matrix
+        products instead of m Python-level steps. The arithmetic is that of
+        the row-by-row loop, reordered.
+        """
         idx = idx[rng.permutation(len(idx))]
         w, b = _np.array(w, dtype=float), float(b)
         w_sum, b_sum = _np.zeros_like(w), 0.0
-        decay = 1.0 - lr * alpha
-        for i in idx:
-            xi = x[i]
-            err = xi @ w + b - y[i]
-            w *= decay
-            w -= (lr * err) * xi
-            b -= lr * err
-            w_sum += w
-            b_sum += b
+        d = 1.0 - lr * alpha
+        for start in range(0, len(idx), block):
+            rows = idx[start:start + block]
+            xb, yb = x[rows], y[rows]
+            m = len(rows)
+            ar = _np.arange(m)
+            powers = d ** _np.arange(m + 1)
+            gap = ar[:, None] - 1 - ar[None, :]
+            lower = gap >= 0
+            k = _np.where(lower, powers[_np.clip(gap, 0, None)] * (xb @ xb.T) + 1.0, 0.0)
+            base = powers[:m] * (xb @ w) + b - yb
+            r = _np.linalg.solve(_np.eye(m) + lr * k, base)
+            tail = powers[m - 1 - ar]                       # d^(m-1-j)
+            geo = _np.cumsum(powers[:m])[::-1]              # sum_{k=0}^{m-1-j} d^k
+            w_sum += powers[1:m + 1].sum() * w - lr * (xb.T @ (r * geo))
+            b_sum += m * b - lr * float((r * (m - ar)).sum())
+            w = powers[m] * w - lr * (xb.T @ (r * tail))
+            b = b - lr * float(r.sum())
         return w, b, w_sum / len(idx), b_sum / len(idx)
 
     def record(s, epoch_w, epoch_b, tol, patience, early):
