@@ -91,7 +91,13 @@ def _kernels():
             lower = gap >= 0
             k = _np.where(lower, powers[_np.clip(gap, 0, None)] * (xb @ xb.T) + 1.0, 0.0)
             base = powers[:m] * (xb @ w) + b - yb
-            r = _np.linalg.solve(_np.eye(m) + lr * k, base)
+            try:
+                r = _np.linalg.solve(_np.eye(m) + lr * k, base)
+            except _np.linalg.LinAlgError:
+                r = _np.full(m, _np.nan)
+            if not _np.all(_np.isfinite(r)):
+                nan = _np.full_like(w, _np.nan)
+                return nan, _math.nan, nan, _math.nan
             tail = powers[m - 1 - ar]                       # d^(m-1-j)
             geo = _np.cumsum(powers[:m])[::-1]              # sum_{k=0}^{m-1-j} d^k
             w_sum += powers[1:m + 1].sum() * w - lr * (xb.T @ (r * geo))
