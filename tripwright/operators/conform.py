@@ -30,7 +30,7 @@ def column_index(df: DataFrame) -> dict[str, str]:
     return {c.lower(): c for c in df.columns}
 
 
-def _pick(df: DataFrame, index: dict[str, str], name: str, dtype, optional: bool) -> Column:
+def _pick(types: dict, index: dict[str, str], name: str, dtype, optional: bool) -> Column:
     actual = index.get(name)
     if actual is None and name == "airport_fee":
         actual = next((index[s.lower()] for s in S.AIRPORT_FEE_SPELLINGS if s.lower() in index), None)
@@ -39,7 +39,7 @@ def _pick(df: DataFrame, index: dict[str, str], name: str, dtype, optional: bool
             return F.lit(None).cast(dtype).alias(name)
         raise ValueError(f"required column {name!r} is missing")
     col = F.col(f"`{actual}`")
-    if df.schema[actual].dataType == dtype:
+    if types[actual] == dtype:
         return col.alias(name)
     # try_cast keeps a stray NaN or out-of-range count from failing the load;
     # whole values are unchanged.
@@ -54,6 +54,7 @@ def conform_trips(df: DataFrame, service: str, run_id: str, ingested_at_utc: str
     is the YYYY-MM in that name, never the pickup's.
     """
     index = column_index(df)
+    types = {f.name: f.dataType for f in df.schema.fields}
     source = F.col(index.get(source_col.lower(), source_col))
     lineage = [
         F.lit(run_id).alias("run_id"),
@@ -64,14 +65,15 @@ def conform_trips(df: DataFrame, service: str, run_id: str, ingested_at_utc: str
         source.alias("source_path"),
     ]
     optional = S.OPTIONAL_COLUMNS[service]
-    trips = [_pick(df, index, n, t, n in optional) for n, t in S.TRIP_COLUMNS[service]]
+    trips = [_pick(types, index, n, t, n in optional) for n, t in S.TRIP_COLUMNS[service]]
     return df.select(*lineage, *trips)
 
 
 def conform_zones(df: DataFrame) -> DataFrame:
     """The zone lookup with lower-case names and fixed types; text untouched."""
     index = column_index(df)
-    return df.select(*[_pick(df, index, n, t, False) for n, t in S.ZONE_COLUMNS])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[_pick(types, index, n, t, False) for n, t in S.ZONE_COLUMNS])
 
 
 def align_service(raw: DataFrame, service: str) -> DataFrame:

@@ -41,9 +41,10 @@ def enrich_zones(trips: DataFrame, zones: DataFrame, pu_col: str = "pu_location_
                   F.col("borough").alias("_do_borough"))
     joined = (trips.join(pu, F.col(pu_col) == F.col("_pu_id"), "left")
                    .join(do, F.col(do_col) == F.col("_do_id"), "left"))
-    return (joined
-            .withColumn("pu_zone", F.coalesce(F.col("_pu_zone"), F.lit(UNKNOWN)))
-            .withColumn("pu_borough", F.coalesce(F.col("_pu_borough"), F.lit(UNKNOWN)))
-            .withColumn("do_zone", F.coalesce(F.col("_do_zone"), F.lit(UNKNOWN)))
-            .withColumn("do_borough", F.coalesce(F.col("_do_borough"), F.lit(UNKNOWN)))
-            .drop("_pu_id", "_pu_zone", "_pu_borough", "_do_id", "_do_zone", "_do_borough"))
+    keep = [c for c in trips.columns if c not in ("pu_zone", "pu_borough", "do_zone", "do_borough")]
+    return joined.select(
+        *keep,
+        F.coalesce(F.col("_pu_zone"), F.lit(UNKNOWN)).alias("pu_zone"),
+        F.coalesce(F.col("_pu_borough"), F.lit(UNKNOWN)).alias("pu_borough"),
+        F.coalesce(F.col("_do_zone"), F.lit(UNKNOWN)).alias("do_zone"),
+        F.coalesce(F.col("_do_borough"), F.lit(UNKNOWN)).alias("do_borough"))

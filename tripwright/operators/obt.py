@@ -67,11 +67,13 @@ def money_metrics(df: DataFrame) -> DataFrame:
     filled = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ZERO_FILLED}
     filled["passenger_count"] = F.coalesce(F.col("passenger_count"), F.lit(1))
     filled["airport_fee"] = F.coalesce(F.col("airport_fee"), F.lit(0.0))
-    return (df.withColumn("fare_amount_raw", F.col("fare_amount"))
-              .withColumn("tip_amount_raw", F.col("tip_amount"))
-              .withColumns(filled)
-              .withColumn("avg_speed_mph", money.avg_speed_mph(F.col("trip_distance"), dur))
-              .withColumn("tip_pct", money.tip_pct(F.col("tip_amount_raw"), F.col("fare_amount_raw"))))
+    dist = F.coalesce(F.col("trip_distance"), F.lit(0.0))
+    others = [c for c in df.columns if c not in filled]
+    return df.select(
+        *others, *[e.alias(c) for c, e in filled.items()],
+        F.col("fare_amount").alias("fare_amount_raw"), F.col("tip_amount").alias("tip_amount_raw"),
+        money.avg_speed_mph(dist, dur).alias("avg_speed_mph"),
+        money.tip_pct(F.col("tip_amount"), F.col("fare_amount")).alias("tip_pct"))
 
 
 def with_trip_id(df: DataFrame, fare_col: str = "fare_amount") -> DataFrame:
