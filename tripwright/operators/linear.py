@@ -117,6 +117,10 @@ def gather_stats(df: DataFrame, by: Sequence[str] = ()) -> dict:
     return out
 
 
+# Models with at most this many non-zero coefficients are scored term by term.
+SPARSE_TERMS = 12
+
+
 @dataclass
 class LinearModel:
     """Coefficients and intercept of a fitted linear model."""
@@ -127,9 +131,21 @@ class LinearModel:
     epochs: int | None = None
 
     def prediction(self, features: str = "features") -> Column:
-        """x·w + b as a JVM expression over the array column."""
+        """x·w + b as a JVM expression over the array column.
+
+        A sparse model is written out term by term over its support; a dense
+        one as a zip-and-fold over the array, which keeps the generated code
+        small when many models are scored in one projection.
+        """
+        f = F.col(features)
+        support = [j for j, c in enumerate(self.coef) if c != 0.0]
+        if len(support) <= SPARSE_TERMS:
+            expr = F.lit(float(self.intercept))
+            for j in support:
+                expr = expr + f[j] * F.lit(float(self.coef[j]))
+            return expr
         w = F.array(*[F.lit(float(c)) for c in self.coef])
-        prods = F.zip_with(F.col(features), w, lambda a, b: a * b)
+        prods = F.zip_with(f, w, lambda a, b: a * b)
         return F.aggregate(prods, F.lit(0.0), lambda acc, v: acc + v) + F.lit(float(self.intercept))
 
     def n_nonzero(self, eps: float = 1e-10) -> int:
