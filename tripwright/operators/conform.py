@@ -30,6 +30,13 @@ def column_index(df: DataFrame) -> dict[str, str]:
     return {c.lower(): c for c in df.columns}
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Lower-case every column name; any spelling of the airport fee becomes airport_fee."""
+    airport = {a.lower() for a in S.AIRPORT_FEE_SPELLINGS}
+    return df.select(*[F.col(f"`{c}`").alias("airport_fee" if c.lower() in airport else c.lower())
+                       for c in df.columns])
+
+
 def _pick(types: dict, index: dict[str, str], name: str, dtype, optional: bool) -> Column:
     actual = index.get(name)
     if actual is None and name == "airport_fee":

@@ -59,3 +59,16 @@ def first_failed_rule(**names: str) -> Column:
 def filter_valid_trips(trips: DataFrame, **names: str) -> DataFrame:
     """Keep rows passing every rule; repeated rows stay repeated."""
     return trips.where(is_valid_trip(**names))
+
+
+def filter_periods(df: DataFrame, year_start: int, year_end: int, months=tuple(range(1, 13)),
+                   services=None, year_col: str = "source_year", month_col: str = "source_month") -> DataFrame:
+    """Rows of an inclusive year range crossed with a month list, for chosen services.
+
+    The predicate is on the period columns, so on a period-partitioned table
+    it prunes partitions.
+    """
+    cond = F.col(year_col).between(year_start, year_end) & F.col(month_col).isin(*months)
+    if services is not None:
+        cond = cond & F.col("service_type").isin(*services)
+    return df.where(cond)

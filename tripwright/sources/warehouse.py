@@ -124,3 +124,21 @@ def partition_counts(spark: SparkSession, name: str, keys: Sequence[str] | None
         t = t.where(where)
     return t.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
+
+
+def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None,
+               periods: Iterable[tuple[int, int]] | None = None, year_col: str = "source_year",
+               month_col: str = "source_month") -> DataFrame:
+    """Chosen columns of a period-partitioned table, pruned to ``periods``.
+
+    The period filter is on partition columns, so only those partitions'
+    files are listed and read.
+    """
+    t = spark.table(name)
+    if periods is not None:
+        cond = None
+        for y, m in periods:
+            c = (F.col(year_col) == int(y)) & (F.col(month_col) == int(m))
+            cond = c if cond is None else cond | c
+        t = t.where(cond if cond is not None else F.lit(False))
+    return t.select(*columns) if columns else t
