@@ -27,7 +27,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+        # Whole monthly files stay together, so a later write partitioned by
+        # period gets one file per period and task, not one per period per task.
+        by = [c for c in df.columns if c.lower() == "source_file"]
+        return df.repartition(cores, *by) if by else df.repartition(cores)
     return df
 
 
