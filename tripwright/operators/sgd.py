@@ -238,7 +238,9 @@ def fit_sgd_many(train: DataFrame, fits: list[SgdFit], id_columns: Sequence[str]
     # Averaging weights across tasks slows convergence per epoch, so each task
     # gets a large block of rows; parallelism grows with the data.
     n_parts = partitions or max(1, min(spark.sparkContext.defaultParallelism, int(n_rows // ROWS_PER_TASK)))
-    n_groups = max(1, min(len(fits), spark.sparkContext.defaultParallelism // n_parts))
+    # Twice as many groups as cores lets the scheduler balance fits of unequal
+    # length; each group only receives the folds its fits train on.
+    n_groups = max(1, min(len(fits), 2 * spark.sparkContext.defaultParallelism // n_parts))
     p = next(iter(stats.values())).p
 
     def summed(f: SgdFit, holdout: bool) -> Stats | None:
@@ -254,7 +256,17 @@ def fit_sgd_many(train: DataFrame, fits: list[SgdFit], id_columns: Sequence[str]
         f.best_w = f.w.copy()
         f.train_stats, f.holdout_stats = summed(f, False), summed(f, True)
     rows = data.where(~F.col("_holdout")).select("features", "label", *(["fold"] if fold_col else []))
-    rows = rows.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    if fold_col:
+        need: dict = {}
+        for i, f in enumerate(fits):
+            for k in (f.folds if f.folds is not None else {k[1] for k in stats}):
+                need.setdefault(k, set()).add(i % n_groups)
+        pairs = []
+        for k, groups in need.items():
+            pairs += [F.lit(k), F.array(*[F.lit(g) for g in sorted(groups)])]
+        rows = rows.withColumn("_group", F.explode(F.element_at(F.create_map(*pairs), F.col("fold"))))
+    else:
+        rows = rows.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
     rows = rows.withColumn("_pkey", F.col("_group") * n_parts + F.floor(F.rand(seed) * n_parts))
     rows = rows.repartitionByRange(n_parts * n_groups, "_pkey").persist()
     local = n_parts == 1

@@ -173,6 +173,9 @@ def holdout_search(ws: Workspace, family: str) -> list[dict]:
             if not f.failed:
                 models[str(i)] = G.to_model(f)
         ws.cache[("sgd_fits", "holdout")] = fits
+        for g, f in zip(grid, fits):
+            # The same fit on the same rows is reused by the cross-validated refit.
+            ws.cache[("sgd_train_fit", g["learning_rate"], g["alpha"])] = f
     else:
         raise ValueError(family)
     scored = _validation_metrics(ws, models) if models else {}
@@ -249,8 +252,10 @@ def cv_search(ws: Workspace) -> list[dict]:
         if best is not None:
             g = grid[best]
             if family == "sgd":
-                fit = fit_sgd_default(ws, learning_rate=g["learning_rate"], alpha=g["alpha"],
-                                      max_iter=SGD_SEARCH_EPOCHS, n_iter_no_change=SGD_SEARCH_PATIENCE)
+                fit = ws.cache.get(("sgd_train_fit", g["learning_rate"], g["alpha"]))
+                if fit is None:
+                    fit = fit_sgd_default(ws, learning_rate=g["learning_rate"], alpha=g["alpha"],
+                                          max_iter=SGD_SEARCH_EPOCHS, n_iter_no_change=SGD_SEARCH_PATIENCE)
                 winners[family] = (G.to_model(fit) if not fit.failed else None, g)
             else:
                 winners[family] = (_fit_family(tr, family, g), g)
