@@ -19,11 +19,19 @@ PAYMENT_TYPE_DESCRIPTIONS = {1: "Credit card", 2: "Cash", 3: "No charge", 4: "Di
 PAYMENT_TYPE_DEFAULT = "Unknown"
 
 
-def label(code: Column, mapping: dict, default: str) -> Column:
+def _sql_text(v) -> str:
+    return "'" + str(v).replace("'", "''") + "'"
+
+
+def label(code: Column | str, mapping: dict, default: str) -> Column:
     """Describe a code with a mapping; other values and NULL get ``default``.
 
-    Built as one CASE expression so it stays inside generated code.
+    One CASE expression, so it stays inside generated code. Given a column
+    name, the expression is built from SQL text in a single call.
     """
+    if isinstance(code, str):
+        whens = " ".join(f"WHEN {int(k)} THEN {_sql_text(v)}" for k, v in mapping.items())
+        return F.expr(f"CASE `{code}` {whens} ELSE {_sql_text(default)} END")
     expr = None
     for key, text in mapping.items():
         expr = (F.when(code == F.lit(key), F.lit(text)) if expr is None
@@ -31,13 +39,13 @@ def label(code: Column, mapping: dict, default: str) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def vendor_name(code: Column) -> Column:
+def vendor_name(code: Column | str) -> Column:
     return label(code, VENDOR_NAMES, VENDOR_DEFAULT)
 
 
-def rate_code_desc(code: Column) -> Column:
+def rate_code_desc(code: Column | str) -> Column:
     return label(code, RATE_CODE_DESCRIPTIONS, RATE_CODE_DEFAULT)
 
 
-def payment_type_desc(code: Column) -> Column:
+def payment_type_desc(code: Column | str) -> Column:
     return label(code, PAYMENT_TYPE_DESCRIPTIONS, PAYMENT_TYPE_DEFAULT)

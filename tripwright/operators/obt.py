@@ -51,9 +51,9 @@ def code_labels(df: DataFrame) -> DataFrame:
     """Add vendor, rate-code and payment-type descriptions."""
     return df.select(
         "*",
-        codes.vendor_name(F.col("vendor_id")).alias("vendor_name"),
-        codes.rate_code_desc(F.col("rate_code_id")).alias("rate_code_desc"),
-        codes.payment_type_desc(F.col("payment_type")).alias("payment_type_desc"),
+        codes.vendor_name("vendor_id").alias("vendor_name"),
+        codes.rate_code_desc("rate_code_id").alias("rate_code_desc"),
+        codes.payment_type_desc("payment_type").alias("payment_type_desc"),
     )
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tripwright.functions.timecols import duration_minutes
 
 MIN_DURATION_MIN = 1.0
 MAX_DURATION_MIN = 1440.0
@@ -17,25 +16,24 @@ MAX_TOTAL = 10000.0
 MAX_PASSENGERS = 9
 
 
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c)
-
-
 def rule_checks(pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetime",
                 distance: str = "trip_distance", total: str = "total_amount",
                 passengers: str = "passenger_count") -> list[tuple[str, Column]]:
-    """(rule name, passes) pairs, in the order rejections are attributed."""
-    p, d = F.col(pickup), F.col(dropoff)
-    dur = duration_minutes(p, d)
-    dist, tot, pc = F.col(distance), F.col(total), F.col(passengers)
-    return [
-        ("null_time", p.isNotNull() & d.isNotNull()),
-        ("time_order", p < d),
-        ("duration", dur.between(MIN_DURATION_MIN, MAX_DURATION_MIN)),
-        ("distance", _finite(dist) & (dist >= 0) & (dist < MAX_DISTANCE)),
-        ("total", _finite(tot) & (tot >= 0) & (tot < MAX_TOTAL)),
-        ("passengers", pc.isNotNull() & (pc > 0) & (pc <= MAX_PASSENGERS)),
+    """(rule name, passes) pairs, in the order rejections are attributed.
+
+    Written as SQL text over the column names: one expression per rule.
+    """
+    p, d, dist, tot, pc = (f"`{c}`" for c in (pickup, dropoff, distance, total, passengers))
+    minutes = f"(CAST(CAST(CAST({d} - {p} AS INTERVAL SECOND) AS DECIMAL(20,6)) AS DOUBLE) / 60.0)"
+    rules = [
+        ("null_time", f"{p} IS NOT NULL AND {d} IS NOT NULL"),
+        ("time_order", f"{p} < {d}"),
+        ("duration", f"{minutes} BETWEEN {MIN_DURATION_MIN} AND {MAX_DURATION_MIN}"),
+        ("distance", f"{dist} IS NOT NULL AND NOT isnan({dist}) AND {dist} >= 0 AND {dist} < {MAX_DISTANCE}"),
+        ("total", f"{tot} IS NOT NULL AND NOT isnan({tot}) AND {tot} >= 0 AND {tot} < {MAX_TOTAL}"),
+        ("passengers", f"{pc} IS NOT NULL AND {pc} > 0 AND {pc} <= {MAX_PASSENGERS}"),
     ]
+    return [(name, F.expr(sql)) for name, sql in rules]
 
 
 def is_valid_trip(**names: str) -> Column:

@@ -26,7 +26,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     passes through untouched, so big scans never pay for this shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if df._jdf.rdd().getNumPartitions() * 2 <= cores:
         # Whole monthly files stay together, so a later write partitioned by
         # period gets one file per period and task, not one per period per task.
         by = [c for c in df.columns if c.lower() == "source_file"]
