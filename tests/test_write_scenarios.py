@@ -115,3 +115,16 @@ def test_header_only_zone_file_keeps_table(spark, tmp_path):
     second = I.ingest_zones(spark, read_zone_file(spark, str(empty)), table).first()
     assert second.status == "skipped_empty" and second.rows_written == 2
     assert {r.zone for r in spark.table(table).collect()} == {"Maple Row "}
+
+
+def test_file_missing_a_required_column_fails(spark, tmp_path):
+    import pytest
+    d = tmp_path / "landing"
+    d.mkdir()
+    path = d / "yellow_tripdata_2024-01.parquet"
+    _yellow_file(path, 1)
+    t = pq.read_table(path).drop(["fare_amount"])
+    pq.write_table(t, path)
+    table = I.raw_table(spark, "yellow", str(tmp_path / "raw"))
+    with pytest.raises(ValueError, match="fare_amount"):
+        I.ingest_trip_files(spark, [str(path)], "yellow", table, "r", "t")

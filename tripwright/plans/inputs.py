@@ -15,6 +15,8 @@ from tripwright.operators.obt import build_obt
 from tripwright.operators.quality import filter_valid_trips
 from tripwright.sources.tables import read_trips, read_zones
 
+__all__ = ["aligned", "conformed_trips", "obt", "read_trips", "valid", "zones"]
+
 INGESTED_AT_UTC = "2025-11-01T10:00:00+00:00"
 BUILD_RUN_ID = "raw_20251101_100000"
 OBT_CREATED_AT = dt.datetime(2025, 11, 1, 12, 0, 0)
