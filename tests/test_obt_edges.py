@@ -21,6 +21,7 @@ YELLOW = T.StructType([
     T.StructField("Airport_fee", T.DoubleType()), T.StructField("source_file", T.StringType()),
 ])
 
+# The base trip, made up for the test; each case changes one value.
 BASE = dict(VendorID=1, tpep_pickup_datetime=dt.datetime(2024, 1, 6, 8, 0, 0),
             tpep_dropoff_datetime=dt.datetime(2024, 1, 6, 8, 30, 0), passenger_count=1.0, trip_distance=5.0,
             RatecodeID=1.0, store_and_fwd_flag="N", PULocationID=1, DOLocationID=2, payment_type=1,

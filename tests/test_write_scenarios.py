@@ -13,6 +13,7 @@ from tripwright.operators.conform import conform_zones
 
 
 def _yellow_file(path, month, n=3, fee_name="airport_fee", pc_type=pa.float64(), total=20.0):
+    # Trip rows made up for the test.
     pickup = [dt.datetime(2024, month, 5, 8, i) for i in range(n)]
     cols = {
         "VendorID": pa.array([1] * n, pa.int32()),
