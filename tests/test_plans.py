@@ -1,8 +1,6 @@
 """Plan shape and invariance: broadcast joins, no Python in the wide table,
 pruned partition scans, results independent of time zone and partitioning."""
 
-from pyspark.sql import functions as F
-
 from tripwright.plans import ingest as I
 from tripwright.plans import inputs
 from tripwright.plans import trip_queries as Q

@@ -2,8 +2,6 @@
 
 import shutil
 
-from pyspark.sql import functions as F
-
 from tests.test_write_scenarios import _yellow_file, _zones
 from tripwright import schemas as S
 from tripwright.plans import ingest as I

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators import raw_reports as R
 from tripwright.plans import inputs
-from tripwright.plans.trip_sql import ALIGNED_SQL, DURATION_MIN_SQL, with_aligned
+from tripwright.plans.trip_sql import DURATION_MIN_SQL, with_aligned
 from tripwright.sources.tables import read_trips
 
 # The source period of a delivered row, from its file name.
