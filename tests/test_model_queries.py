@@ -23,6 +23,7 @@ CASES = [
     (MQ.standardize_numeric, MQ.STANDARDIZE_NUMERIC_SQL),
     (MQ.polynomial_terms, MQ.POLYNOMIAL_TERMS_SQL),
     (MQ.mean_baseline, MQ.MEAN_BASELINE_SQL),
+    (MQ.target_correlations, MQ.TARGET_CORRELATIONS_SQL),
 ]
 
 

@@ -138,3 +138,18 @@ def test_duration_ignores_session_time_zone(spark):
 def test_empty_ingest_time_is_null(spark):
     rows, _ = _build(spark, [{}], ingested="")
     assert rows[0].ingested_at_utc is None
+
+
+# Columns the wide table declares NOT NULL.
+NOT_NULL = ["trip_id", "partition_year", "partition_month", "pickup_datetime", "pickup_date", "pickup_hour",
+            "day_of_week", "month", "year", "is_rush_hour", "is_weekend", "service_type", "passenger_count",
+            "trip_distance", "tip_amount", "total_amount", "trip_duration_min"]
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_not_null_columns_hold_on_the_tables(spark, request, which):
+    from pyspark.sql import functions as F
+    from tripwright.plans import inputs
+    obt = inputs.obt(spark, request.getfixturevalue(which))
+    nulls = obt.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL]).first().asDict()
+    assert all(v == 0 for v in nulls.values()), nulls

@@ -47,6 +47,7 @@ RAW_CASES = [
     (RQ.late_trip_report, RQ.LATE_TRIP_REPORT_SQL),
     (RQ.duplicate_raw_rows, RQ.DUPLICATE_RAW_ROWS_SQL),
     (RQ.rejected_trips_by_rule, RQ.REJECTED_TRIPS_BY_RULE_SQL),
+    (RQ.schema_drift_report, RQ.SCHEMA_DRIFT_REPORT_SQL),
 ]
 
 

@@ -545,3 +545,12 @@ long AS (""" + "\nUNION ALL\n".join(
     for a in P.NUMERIC_WITH_TARGET for b in P.NUMERIC_WITH_TARGET) + """)
 SELECT * FROM long
 """)
+
+TARGET_CORRELATIONS_SQL = with_splits("""
+, t AS (SELECT * FROM splits WHERE split = 'train'),
+c AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS col, CASE WHEN VAR_SAMP(CAST({c} AS DOUBLE)) > 0 AND VAR_SAMP(total_amount) > 0 "
+    f"THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(total_amount, {c}) / SQRT(VAR_SAMP(total_amount) * VAR_SAMP(CAST({c} AS DOUBLE))))) "
+    f"END AS corr FROM t" for c in S.NUMERIC_FEATURES) + """)
+SELECT col AS "column", corr, CAST(ROW_NUMBER() OVER (ORDER BY corr DESC NULLS LAST, col) AS INTEGER) AS rank FROM c
+""")
