@@ -55,6 +55,7 @@ DEDUP_TRAINING_ROWS_SQL = SPLITS_SQL
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split: frame rows, rows beyond the first of each identical group, and the rest."""
     return FR.duplicate_counts(FR.split_by_year(M.frame(spark, data_dir)))
 
 
@@ -69,10 +70,12 @@ FROM g GROUP BY split
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and NULL cells per split and frame column."""
     return P.null_counts(M.splits(spark, data_dir))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, extremes and exact quartiles of the target and numerics per split."""
     return P.describe_columns(M.splits(spark, data_dir))
 
 
@@ -90,14 +93,17 @@ DESCRIBE_COLUMNS_SQL = _describe_sql(True)
 
 
 def shape_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias-corrected skewness and excess kurtosis of the target and of its log per split."""
     return P.shape_moments(M.splits(spark, data_dir))
 
 
 def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of the target per split, empty bins included."""
     return P.histogram(M.splits(spark, data_dir), F.col("total_amount"))
 
 
 def log_target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of ln(1 + target) per split, empty bins included."""
     return P.histogram(M.splits(spark, data_dir), F.log1p("total_amount"))
 
 
@@ -122,10 +128,12 @@ LOG_TARGET_HISTOGRAM_SQL = _histogram_sql("ln(1 + total_amount)")
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of the target and numerics per split."""
     return P.box_stats(M.splits(spark, data_dir))
 
 
 def categorical_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct values of each categorical per split, and whether NULL occurs."""
     return P.categorical_cardinality(M.splits(spark, data_dir))
 
 
@@ -135,14 +143,17 @@ CATEGORICAL_CARDINALITY_SQL = with_splits("\nUNION ALL\n".join(
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of target and numerics on train, NULL for constant columns."""
     return P.correlation_matrix(M.splits(spark, data_dir).where(F.col("split") == "train"))
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numerics ranked by their correlation with the target on train."""
     return P.target_correlations(M.splits(spark, data_dir).where(F.col("split") == "train"))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent values of each categorical per split, with counts and shares."""
     return P.top_values(M.splits(spark, data_dir))
 
 
@@ -159,10 +170,12 @@ FROM cnt JOIN tot ON cnt.split = tot.split WHERE rank <= 10
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """describe_columns with quartiles straight from a bounded sketch, for very large splits."""
     return P.describe_columns(M.splits(spark, data_dir), exact=False)
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog distinct counts of each categorical per split."""
     return P.approx_cardinality(M.splits(spark, data_dir))
 
 
@@ -217,6 +230,7 @@ IMPUTE_MEDIAN_SQL = with_splits("\nUNION ALL\n".join(
 
 
 def top_k_zone_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train counts and ranks of pickup zones and the code each gets: itself in the top 20, else Other."""
     sp = M.splits(spark, data_dir)
     model = FE.fit_features(sp.where(F.col("split") == "train"))
     return FE.zone_encoding_report(sp, model)
@@ -255,12 +269,14 @@ STANDARDIZE_NUMERIC_SQL = with_splits(", tr AS (SELECT " + ", ".join(
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator columns built from train categories, their vector positions and rows set per split."""
     sp = M.splits(spark, data_dir)
     model = FE.fit_features(sp.where(F.col("split") == "train"))
     return FE.one_hot_report(sp, model)
 
 
 def polynomial_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared and cross terms of scaled distance and pickup hour for every split row."""
     sp = M.splits(spark, data_dir)
     model = FE.fit_features(sp.where(F.col("split") == "train"))
     a, b, c = model.poly_terms()
@@ -280,6 +296,7 @@ FROM splits, tr
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input of every split row: label and feature vector, fitted on train only."""
     sp = M.splits(spark, data_dir)
     model = FE.fit_features(sp.where(F.col("split") == "train"))
     return model.transform(sp).select("split", *S.FRAME_NAMES, "label", "features")
@@ -292,21 +309,25 @@ def _coef(spark, ws, model):
 
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge (alpha 1) coefficients fitted on train, one row per feature and the intercept."""
     ws = _ws(spark, data_dir)
     return _coef(spark, ws, L.fit_ridge(ws.split_stats("train"), 1.0))
 
 
 def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso (alpha 1) coefficients fitted on train to convergence."""
     ws = _ws(spark, data_dir)
     return _coef(spark, ws, L.fit_lasso(ws.split_stats("train"), 1.0))
 
 
 def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elastic-net (alpha 1, l1 ratio 0.5) coefficients fitted on train to convergence."""
     ws = _ws(spark, data_dir)
     return _coef(spark, ws, L.fit_elastic_net(ws.split_stats("train"), 1.0, 0.5))
 
 
 def fit_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SGD coefficients (step 0.01, alpha 1e-4) with early stopping on a held-out tenth of train."""
     ws = _ws(spark, data_dir)
     return _coef(spark, ws, G.to_model(M.fit_sgd_default(ws)))
 
@@ -342,6 +363,7 @@ def reference_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso coefficients at each alpha of the grid, showing which features enter as the penalty falls."""
     ws = _ws(spark, data_dir)
     tr = ws.split_stats("train")
     rows = []
@@ -353,6 +375,7 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train-mean baseline scored on every split."""
     ws = _ws(spark, data_dir)
     base = M.baseline_model(ws)
     scored = L.metrics(ws.fm, {"baseline": base}, by=["split"])
@@ -369,12 +392,14 @@ FROM splits, m GROUP BY split, p
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and R² of the default ridge model on every split."""
     ws = _ws(spark, data_dir)
     m = L.fit_ridge(ws.split_stats("train"), 1.0)
     return L.metrics(ws.fm, {"ridge": m}, by=["split"]).select("split", "n", "rmse", "mae", "r2")
 
 
 def predict_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted total of every test trip by the default ridge model."""
     ws = _ws(spark, data_dir)
     m = L.fit_ridge(ws.split_stats("train"), 1.0)
     return ws.rows("test").select("split", *S.FRAME_NAMES, m.prediction().alias("prediction"))
@@ -405,22 +430,27 @@ def _grid_frame(spark, points, family):
 
 
 def holdout_grid_search_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge alphas fitted on train and scored on validation; the winner marked."""
     return _grid_frame(spark, M.holdout_search(_ws(spark, data_dir), "ridge"), "ridge")
 
 
 def holdout_grid_search_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso alphas fitted on train and scored on validation; the winner marked."""
     return _grid_frame(spark, M.holdout_search(_ws(spark, data_dir), "lasso"), "lasso")
 
 
 def holdout_grid_search_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elastic-net alphas and l1 ratios scored on validation; the winner marked."""
     return _grid_frame(spark, M.holdout_search(_ws(spark, data_dir), "elastic_net"), "elastic_net")
 
 
 def holdout_grid_search_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SGD steps and penalties scored on validation; the winner marked."""
     return _grid_frame(spark, M.holdout_search(_ws(spark, data_dir), "sgd"), "sgd")
 
 
 def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold month-block search over all four grids; each family's winner refitted and validated."""
     rows = M.cv_search(_ws(spark, data_dir))
     return spark.createDataFrame(
         [(r["family"], r["grid_index"], r["alpha"], r["l1_ratio"], r["learning_rate"], r["cv_rmse"], r["is_best"],
@@ -430,6 +460,7 @@ def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline and the eight tuned models ranked by validation RMSE."""
     board = M.leaderboard(_ws(spark, data_dir))
     return spark.createDataFrame([(r["model"], r["params"], r["rmse"], r["mae"], r["r2"], r["n_nonzero"], r["rank"])
                                   for r in board],
@@ -437,12 +468,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best non-baseline model of the leaderboard and whether it beats the baseline."""
     b = M.select_best(_ws(spark, data_dir))
     return spark.createDataFrame([(b["model"], b["params"], b["rmse"], b["beats_baseline"])],
                                  "model string, params string, rmse double, beats_baseline boolean")
 
 
 def top_coefficients(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The twenty largest coefficients of the tuned ridge and lasso models."""
     ws = _ws(spark, data_dir)
     rows = []
     for family in ("ridge", "lasso"):
@@ -453,6 +486,7 @@ def top_coefficients(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 
 def coefficient_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero coefficients of each tuned model, comparing the shrinkage of the penalties."""
     ws = _ws(spark, data_dir)
     rows = []
     for r in M.leaderboard(ws):
@@ -465,6 +499,7 @@ def coefficient_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selected model refitted on train and validation with its own family and parameters."""
     ws = _ws(spark, data_dir)
     choice = M.select_best(ws)
     model = M.refit(ws, choice)
@@ -473,6 +508,7 @@ def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def test_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refitted model against the baseline on the test year, with improvements."""
     ws = _ws(spark, data_dir)
     choice = M.select_best(ws)
     model = M.refit(ws, choice)
@@ -489,6 +525,7 @@ def test_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_split_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation errors of the selected model per service and pickup borough."""
     ws = _ws(spark, data_dir)
     model = M.select_best(ws)["fitted"]
     p = model.prediction()

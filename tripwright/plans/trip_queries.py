@@ -157,6 +157,7 @@ FROM obt GROUP BY ALL
 
 
 def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directed origin-destination volumes between zones, with mean duration and distance and total revenue."""
     return R.zone_pair_flows(inputs.obt(spark, data_dir))
 
 
@@ -169,6 +170,7 @@ FROM obt GROUP BY pu_location_id, do_location_id
 
 
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per service, weekday and pickup hour, each cell's share of its service and mean duration."""
     return R.hourly_demand_profile(inputs.obt(spark, data_dir))
 
 
@@ -181,6 +183,7 @@ FROM obt GROUP BY service_type, day_of_week, pickup_hour
 
 
 def tip_pct_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tipping per service and payment type: mean tip percentage, share of tipped trips, total tips."""
     return R.tip_pct_by_payment(inputs.obt(spark, data_dir))
 
 
@@ -193,6 +196,7 @@ FROM obt GROUP BY service_type, payment_type_desc
 
 
 def vendor_share_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's share of a service's valid trips per source month."""
     return R.vendor_share_by_period(inputs.obt(spark, data_dir))
 
 
@@ -205,6 +209,7 @@ FROM obt GROUP BY service_type, partition_year, partition_month, vendor_name
 
 
 def rate_code_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean distance, mean and largest total per service and rate code description."""
     return R.rate_code_mix(inputs.obt(spark, data_dir))
 
 
@@ -216,6 +221,7 @@ FROM obt GROUP BY service_type, rate_code_desc
 
 
 def rush_weekend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rush-hour and weekend trips against the rest: volume, speed, duration and total per service."""
     return R.rush_weekend_summary(inputs.obt(spark, data_dir))
 
 
@@ -227,6 +233,7 @@ FROM obt GROUP BY service_type, is_weekend, is_rush_hour
 
 
 def fare_components_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly charge sums per service and the gap between totals and their parts."""
     return R.fare_components_by_month(inputs.obt(spark, data_dir))
 
 
@@ -251,6 +258,7 @@ FROM (
 
 
 def speed_box_stats_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of trip speed per pickup borough."""
     return R.speed_box_stats_by_borough(inputs.obt(spark, data_dir))
 
 
@@ -272,6 +280,7 @@ GROUP BY q.pu_borough, trips, q1, median, q3, max_speed
 
 
 def top_pickup_zones_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zones of each month, both services together."""
     return R.top_pickup_zones_by_month(inputs.obt(spark, data_dir))
 
 
@@ -288,6 +297,7 @@ WHERE rank <= 10
 
 
 def obt_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide-table rows per service and period with their share of all rows, the post-build check."""
     return R.period_counts(inputs.obt(spark, data_dir))
 
 
@@ -300,14 +310,17 @@ ORDER BY partition_year, partition_month, service_type
 
 
 def approx_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones holding at least 1% of a service's trips, with their counts."""
     return R.heavy_pickup_zones(inputs.obt(spark, data_dir))
 
 
 def approx_fare_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of totals per service and month."""
     return R.fare_quantiles_by_month(inputs.obt(spark, data_dir))
 
 
 def trip_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint ids carried by several rows, telling repeats from different trips sharing an id."""
     return R.trip_id_collisions(inputs.obt(spark, data_dir))
 
 
@@ -321,6 +334,7 @@ ORDER BY rows DESC, trip_id
 
 
 def zone_enrichment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location ids used by valid trips with no zone line or several, which enrichment labels or multiplies."""
     return zone_gaps(inputs.valid(spark, data_dir), inputs.zones(spark, data_dir))
 
 
