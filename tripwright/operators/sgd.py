@@ -81,26 +81,36 @@ def _kernels():
         w, b = _np.array(w, dtype=float), float(b)
         w_sum, b_sum = _np.zeros_like(w), 0.0
         d = 1.0 - lr * alpha
+        shapes = {}
+
+        def constants(m):
+            # Per block length: decay weights of the triangular system and of
+            # the final and summed iterates; computed once per epoch.
+            if m not in shapes:
+                ar = _np.arange(m)
+                powers = d ** _np.arange(m + 1)
+                gap = ar[:, None] - 1 - ar[None, :]
+                lower = gap >= 0
+                decay = _np.where(lower, powers[_np.clip(gap, 0, None)], 0.0)
+                shapes[m] = (ar, powers, decay, lower.astype(float), _np.eye(m),
+                             powers[m - 1 - ar], _np.cumsum(powers[:m])[::-1], powers[1:m + 1].sum())
+            return shapes[m]
+
         for start in range(0, len(idx), block):
             rows = idx[start:start + block]
             xb, yb = x[rows], y[rows]
             m = len(rows)
-            ar = _np.arange(m)
-            powers = d ** _np.arange(m + 1)
-            gap = ar[:, None] - 1 - ar[None, :]
-            lower = gap >= 0
-            k = _np.where(lower, powers[_np.clip(gap, 0, None)] * (xb @ xb.T) + 1.0, 0.0)
+            ar, powers, decay, ones, eye, tail, geo, iter_sum = constants(m)
+            k = decay * (xb @ xb.T) + ones
             base = powers[:m] * (xb @ w) + b - yb
             try:
-                r = _np.linalg.solve(_np.eye(m) + lr * k, base)
+                r = _np.linalg.solve(eye + lr * k, base)
             except _np.linalg.LinAlgError:
                 r = _np.full(m, _np.nan)
             if not _np.all(_np.isfinite(r)):
                 nan = _np.full_like(w, _np.nan)
                 return nan, _math.nan, nan, _math.nan
-            tail = powers[m - 1 - ar]                       # d^(m-1-j)
-            geo = _np.cumsum(powers[:m])[::-1]              # sum_{k=0}^{m-1-j} d^k
-            w_sum += powers[1:m + 1].sum() * w - lr * (xb.T @ (r * geo))
+            w_sum += iter_sum * w - lr * (xb.T @ (r * geo))
             b_sum += m * b - lr * float((r * (m - ar)).sum())
             w = powers[m] * w - lr * (xb.T @ (r * tail))
             b = b - lr * float(r.sum())
