@@ -17,3 +17,13 @@ def tip_pct(tip: Column, fare: Column) -> Column:
     fare stays NULL.
     """
     return F.when(fare > 0, tip / fare * F.lit(100.0)).otherwise(F.lit(0.0))
+
+
+def avg_speed_mph_sql(distance: str, duration_min: str) -> str:
+    """``avg_speed_mph`` as SQL text over column expressions."""
+    return f"CASE WHEN {duration_min} > 0 THEN {distance} / ({duration_min} / 60.0) ELSE 0.0 END"
+
+
+def tip_pct_sql(tip: str, fare: str) -> str:
+    """``tip_pct`` as SQL text over column expressions."""
+    return f"CASE WHEN {fare} > 0 THEN {tip} / {fare} * 100.0 ELSE 0.0 END"

@@ -17,6 +17,12 @@ def duration_seconds(pickup: Column, dropoff: Column) -> Column:
     return interval.cast("decimal(20,6)").cast("double")
 
 
+def duration_minutes_sql(pickup: str, dropoff: str) -> str:
+    """``duration_minutes`` as SQL text over two column names."""
+    return (f"(CAST(CAST(CAST(`{dropoff}` - `{pickup}` AS INTERVAL SECOND) AS DECIMAL(20,6)) AS DOUBLE)"
+            " / 60.0)")
+
+
 def duration_minutes(pickup: Column, dropoff: Column) -> Column:
     return duration_seconds(pickup, dropoff) / F.lit(60.0)
 

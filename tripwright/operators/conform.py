@@ -37,20 +37,26 @@ def normalize_columns(df: DataFrame) -> DataFrame:
                        for c in df.columns])
 
 
-def _pick(types: dict, index: dict[str, str], name: str, dtype, optional: bool) -> Column:
+def _pick(types: dict, index: dict[str, str], name: str, dtype, optional: bool) -> str:
+    """SQL text selecting one conformed column, found by its case-insensitive name."""
     actual = index.get(name)
     if actual is None and name == "airport_fee":
         actual = next((index[s.lower()] for s in S.AIRPORT_FEE_SPELLINGS if s.lower() in index), None)
+    t = dtype.simpleString()
     if actual is None:
         if optional:
-            return F.lit(None).cast(dtype).alias(name)
+            return f"CAST(NULL AS {t}) AS `{name}`"
         raise ValueError(f"required column {name!r} is missing")
-    col = F.col(f"`{actual}`")
     if types[actual] == dtype:
-        return col.alias(name)
+        return f"`{actual}` AS `{name}`"
     # try_cast keeps a stray NaN or out-of-range count from failing the load;
     # whole values are unchanged.
-    return col.try_cast(dtype).alias(name)
+    return f"TRY_CAST(`{actual}` AS {t}) AS `{name}`"
+
+
+def _period_sql(source: str, group: int) -> str:
+    pattern = PERIOD_PATTERN.replace("\\", "\\\\")
+    return f"CAST(NULLIF(regexp_extract(`{source}`, '{pattern}', {group}), '') AS INT)"
 
 
 def conform_trips(df: DataFrame, service: str, run_id: str, ingested_at_utc: str,
@@ -58,21 +64,22 @@ def conform_trips(df: DataFrame, service: str, run_id: str, ingested_at_utc: str
     """Rows of one service's monthly files in the raw table's columns.
 
     ``source_col`` names the column carrying each row's file path; the period
-    is the YYYY-MM in that name, never the pickup's.
+    is the YYYY-MM in that name, never the pickup's. The projection is built
+    as SQL text, one expression per column.
     """
     index = column_index(df)
     types = {f.name: f.dataType for f in df.schema.fields}
-    source = F.col(index.get(source_col.lower(), source_col))
+    source = index.get(source_col.lower(), source_col)
     lineage = [
         F.lit(run_id).alias("run_id"),
         F.lit(service).alias("service_type"),
-        period_year(source).alias("source_year"),
-        period_month(source).alias("source_month"),
+        F.expr(f"{_period_sql(source, 1)} AS source_year"),
+        F.expr(f"{_period_sql(source, 2)} AS source_month"),
         F.lit(ingested_at_utc).alias("ingested_at_utc"),
-        source.alias("source_path"),
+        F.expr(f"`{source}` AS source_path"),
     ]
     optional = S.OPTIONAL_COLUMNS[service]
-    trips = [_pick(types, index, n, t, n in optional) for n, t in S.TRIP_COLUMNS[service]]
+    trips = [F.expr(_pick(types, index, n, t, n in optional)) for n, t in S.TRIP_COLUMNS[service]]
     return df.select(*lineage, *trips)
 
 
@@ -80,7 +87,7 @@ def conform_zones(df: DataFrame) -> DataFrame:
     """The zone lookup with lower-case names and fixed types; text untouched."""
     index = column_index(df)
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*[_pick(types, index, n, t, False) for n, t in S.ZONE_COLUMNS])
+    return df.select(*[F.expr(_pick(types, index, n, t, False)) for n, t in S.ZONE_COLUMNS])
 
 
 def align_service(raw: DataFrame, service: str) -> DataFrame:
@@ -89,20 +96,17 @@ def align_service(raw: DataFrame, service: str) -> DataFrame:
     Yellow gets a NULL trip type; green, which has no airport fee, gets 0.
     """
     pickup, dropoff = S.TIME_COLUMNS[service]
-    trip_type = (F.col("trip_type").try_cast("int") if service == "green"
-                 else F.lit(None).cast("int"))
-    airport_fee = (F.col("airport_fee") if service == "yellow" else F.lit(0.0))
-    return raw.select(
-        F.col("service_type"), F.col("source_year"), F.col("source_month"),
-        F.col(pickup).alias("pickup_datetime"), F.col(dropoff).alias("dropoff_datetime"),
-        F.col("pulocationid").alias("pu_location_id"), F.col("dolocationid").alias("do_location_id"),
-        F.col("vendorid").alias("vendor_id"), F.col("ratecodeid").alias("rate_code_id"),
-        F.col("payment_type"), trip_type.alias("trip_type"),
-        F.col("passenger_count"), F.col("trip_distance"), F.col("store_and_fwd_flag"),
-        F.col("fare_amount"), F.col("extra"), F.col("mta_tax"), F.col("tip_amount"),
-        F.col("tolls_amount"), F.col("improvement_surcharge"), F.col("congestion_surcharge"),
-        airport_fee.cast("double").alias("airport_fee"), F.col("total_amount"),
-        F.col("run_id"), F.col("ingested_at_utc"),
+    trip_type = "TRY_CAST(trip_type AS INT)" if service == "green" else "CAST(NULL AS INT)"
+    airport_fee = "CAST(airport_fee AS DOUBLE)" if service == "yellow" else "CAST(0.0 AS DOUBLE)"
+    return raw.selectExpr(
+        "service_type", "source_year", "source_month",
+        f"{pickup} AS pickup_datetime", f"{dropoff} AS dropoff_datetime",
+        "pulocationid AS pu_location_id", "dolocationid AS do_location_id",
+        "vendorid AS vendor_id", "ratecodeid AS rate_code_id", "payment_type",
+        f"{trip_type} AS trip_type", "passenger_count", "trip_distance", "store_and_fwd_flag",
+        "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+        "congestion_surcharge", f"{airport_fee} AS airport_fee", "total_amount",
+        "run_id", "ingested_at_utc",
     )
 
 

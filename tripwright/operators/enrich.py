@@ -42,9 +42,6 @@ def enrich_zones(trips: DataFrame, zones: DataFrame, pu_col: str = "pu_location_
     joined = (trips.join(pu, F.col(pu_col) == F.col("_pu_id"), "left")
                    .join(do, F.col(do_col) == F.col("_do_id"), "left"))
     keep = [c for c in trips.columns if c not in ("pu_zone", "pu_borough", "do_zone", "do_borough")]
-    return joined.select(
-        *keep,
-        F.coalesce(F.col("_pu_zone"), F.lit(UNKNOWN)).alias("pu_zone"),
-        F.coalesce(F.col("_pu_borough"), F.lit(UNKNOWN)).alias("pu_borough"),
-        F.coalesce(F.col("_do_zone"), F.lit(UNKNOWN)).alias("do_zone"),
-        F.coalesce(F.col("_do_borough"), F.lit(UNKNOWN)).alias("do_borough"))
+    return joined.selectExpr(
+        *[f"`{c}`" for c in keep],
+        *[f"COALESCE(_{c}, '{UNKNOWN}') AS {c}" for c in ("pu_zone", "pu_borough", "do_zone", "do_borough")])

@@ -24,26 +24,34 @@ ZERO_FILLED = ("trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount",
                "improvement_surcharge", "congestion_surcharge", "total_amount")
 
 
-def parse_ingested_at(text):
-    """Ingest time text as a wall-clock timestamp; NULL or empty gives NULL.
+def parse_ingested_at(text: str = "ingested_at_utc") -> str:
+    """SQL text: ingest time text as a wall-clock timestamp; NULL or empty gives NULL.
 
     An ISO offset such as '+00:00' is dropped, keeping the written clock time.
     """
-    return F.nullif(text, F.lit("")).cast("timestamp_ntz")
+    return f"CAST(NULLIF(`{text}`, '') AS TIMESTAMP_NTZ)"
+
+
+# Minutes between pickup and drop-off on wall-clock values, as SQL text.
+DURATION_MIN_SQL = timecols.duration_minutes_sql("pickup_datetime", "dropoff_datetime")
 
 
 def time_features(df: DataFrame) -> DataFrame:
-    """Add date, hour, weekday, flags and duration of each trip."""
-    p, d = F.col("pickup_datetime"), F.col("dropoff_datetime")
-    return df.select(
+    """Add date, hour, weekday, flags and duration of each trip.
+
+    Same rules as ``functions.timecols``, written as SQL text so the whole
+    projection is built in one call.
+    """
+    rush = ", ".join(str(h) for h in timecols.RUSH_HOURS)
+    return df.selectExpr(
         "*",
-        F.to_date(p).alias("pickup_date"), F.hour(p).alias("pickup_hour"),
-        F.to_date(d).alias("dropoff_date"), F.hour(d).alias("dropoff_hour"),
-        timecols.day_of_week(p).alias("day_of_week"),
-        timecols.is_rush_hour(p).alias("is_rush_hour"),
-        timecols.is_weekend(p).alias("is_weekend"),
-        timecols.duration_minutes(p, d).alias("trip_duration_min"),
-        F.col("source_year").alias("year"), F.col("source_month").alias("month"),
+        "to_date(pickup_datetime) AS pickup_date", "hour(pickup_datetime) AS pickup_hour",
+        "to_date(dropoff_datetime) AS dropoff_date", "hour(dropoff_datetime) AS dropoff_hour",
+        "dayofweek(pickup_datetime) - 1 AS day_of_week",
+        f"hour(pickup_datetime) IN ({rush}) AS is_rush_hour",
+        "dayofweek(pickup_datetime) IN (1, 7) AS is_weekend",
+        f"{DURATION_MIN_SQL} AS trip_duration_min",
+        "source_year AS year", "source_month AS month",
     )
 
 
@@ -61,19 +69,19 @@ def money_metrics(df: DataFrame) -> DataFrame:
     """Fill charge defaults and add speed and tip percentage.
 
     Keeps the fare and tip before filling as fare_amount_raw and
-    tip_amount_raw; tip_pct uses them, speed uses the filled distance.
+    tip_amount_raw; tip_pct uses them (a NULL tip on a positive fare stays
+    NULL), speed uses the filled distance and is 0 for a non-positive
+    duration.
     """
-    dur = timecols.duration_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    filled = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ZERO_FILLED}
-    filled["passenger_count"] = F.coalesce(F.col("passenger_count"), F.lit(1))
-    filled["airport_fee"] = F.coalesce(F.col("airport_fee"), F.lit(0.0))
-    dist = F.coalesce(F.col("trip_distance"), F.lit(0.0))
-    others = [c for c in df.columns if c not in filled]
-    return df.select(
-        *others, *[e.alias(c) for c, e in filled.items()],
-        F.col("fare_amount").alias("fare_amount_raw"), F.col("tip_amount").alias("tip_amount_raw"),
-        money.avg_speed_mph(dist, dur).alias("avg_speed_mph"),
-        money.tip_pct(F.col("tip_amount"), F.col("fare_amount")).alias("tip_pct"))
+    filled = {c: f"COALESCE({c}, 0.0)" for c in ZERO_FILLED}
+    filled["passenger_count"] = "COALESCE(passenger_count, 1)"
+    filled["airport_fee"] = "COALESCE(airport_fee, 0.0)"
+    others = [f"`{c}`" for c in df.columns if c not in filled]
+    return df.selectExpr(
+        *others, *[f"{e} AS {c}" for c, e in filled.items()],
+        "fare_amount AS fare_amount_raw", "tip_amount AS tip_amount_raw",
+        f"{money.avg_speed_mph_sql('COALESCE(trip_distance, 0.0)', DURATION_MIN_SQL)} AS avg_speed_mph",
+        f"{money.tip_pct_sql('tip_amount', 'fare_amount')} AS tip_pct")
 
 
 def with_trip_id(df: DataFrame, fare_col: str = "fare_amount") -> DataFrame:
@@ -101,8 +109,7 @@ def build_obt(yellow_raw: DataFrame | None, green_raw: DataFrame | None, zones:
     trips = money_metrics(code_labels(time_features(trips)))
     trips = enrich_zones(trips, zones)
     out = trips.select(
-        F.col("trip_id"),
-        F.col("source_year").alias("partition_year"), F.col("source_month").alias("partition_month"),
+        "trip_id", F.expr("source_year AS partition_year"), F.expr("source_month AS partition_month"),
         "pickup_datetime", "dropoff_datetime", "pickup_date", "pickup_hour", "dropoff_date",
         "dropoff_hour", "day_of_week", "month", "year", "is_rush_hour", "is_weekend",
         "pu_location_id", "pu_zone", "pu_borough", "do_location_id", "do_zone", "do_borough",
@@ -112,8 +119,8 @@ def build_obt(yellow_raw: DataFrame | None, green_raw: DataFrame | None, zones:
         "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
         "congestion_surcharge", "airport_fee", "total_amount",
         "trip_duration_min", "avg_speed_mph", "tip_pct",
-        "run_id", parse_ingested_at(F.col("ingested_at_utc")).alias("ingested_at_utc"),
-        F.col("service_type").alias("source_service"), "source_year", "source_month",
+        "run_id", F.expr(f"{parse_ingested_at()} AS ingested_at_utc"),
+        F.expr("service_type AS source_service"), "source_year", "source_month",
         F.lit(created).cast("timestamp_ntz").alias("obt_created_at"),
     )
-    return out.select(*[F.col(n).cast(t).alias(n) for n, t in S.OBT_COLUMNS])
+    return out.selectExpr(*[f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`" for n, t in S.OBT_COLUMNS])

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tripwright.functions.timecols import duration_minutes_sql
+
 
 MIN_DURATION_MIN = 1.0
 MAX_DURATION_MIN = 1440.0
@@ -24,7 +26,7 @@ def rule_checks(pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetim
     Written as SQL text over the column names: one expression per rule.
     """
     p, d, dist, tot, pc = (f"`{c}`" for c in (pickup, dropoff, distance, total, passengers))
-    minutes = f"(CAST(CAST(CAST({d} - {p} AS INTERVAL SECOND) AS DECIMAL(20,6)) AS DOUBLE) / 60.0)"
+    minutes = duration_minutes_sql(pickup, dropoff)
     rules = [
         ("null_time", f"{p} IS NOT NULL AND {d} IS NOT NULL"),
         ("time_order", f"{p} < {d}"),
