@@ -246,27 +246,71 @@ def ridge_equivalent_of_sgd(stats: Stats, alpha: float) -> LinearModel:
     return m
 
 
+def _partial_errors(weights: np.ndarray, intercepts: np.ndarray, key_cols: Sequence[str]):
+    def run(batches):
+        import pandas as pd
+        import pyarrow as pa
+        acc: dict = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            feats = batch.column("features")
+            p = len(feats[0].as_py())
+            x = np.asarray(feats.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, p)
+            y = np.asarray(batch.column("label").to_numpy(zero_copy_only=False), dtype=float)
+            err = y[:, None] - (x @ weights + intercepts)       # rows × models
+            if key_cols:
+                frame = pd.DataFrame({k: batch.column(k).to_pandas() for k in key_cols})
+                idx = frame.groupby(list(key_cols), dropna=False, sort=False).indices
+                parts = [((k,) if len(key_cols) == 1 else tuple(k), ix) for k, ix in idx.items()]
+            else:
+                parts = [((), slice(None))]
+            for k, ix in parts:
+                e, yy = err[ix], y[ix]
+                v = np.concatenate([[len(yy), yy.sum(), yy @ yy], (e * e).sum(axis=0), np.abs(e).sum(axis=0)])
+                acc[k] = acc[k] + v if k in acc else v
+        if acc:
+            cols = {kc: [None if (isinstance(k[i], float) and np.isnan(k[i])) else k[i] for k in acc]
+                    for i, kc in enumerate(key_cols)}
+            cols["partial"] = [v.tolist() for v in acc.values()]
+            yield pa.RecordBatch.from_pydict(cols)
+    return run
+
+
 def metrics(df: DataFrame, models: dict[str, LinearModel], by: Sequence[str] = (),
             label: str = "label") -> DataFrame:
-    """RMSE, MAE and R² of several models in one aggregation.
+    """RMSE, MAE and R² of several models in one pass over the rows.
 
-    R² uses each group's own mean label and is NULL when the labels are
-    constant. Output: *by, model, n, rmse, mae, r2.
+    Each task scores every model at once as one matrix product on its Arrow
+    batches and emits per-group partial sums (rows, Σy, Σy², Σe², Σ|e| per
+    model), which a JVM aggregate adds up. R² uses each group's own mean
+    label and is NULL when the labels are constant. Output: *by, model, n,
+    rmse, mae, r2.
     """
-    y = F.col(label)
-    preds = df.select(*by, y.alias("_y"), *[m.prediction().alias(f"_p{i}") for i, m in enumerate(models.values())])
-    aggs = [F.count(F.lit(1)).alias("n"), F.var_pop("_y").alias("_vy")]
-    for i in range(len(models)):
-        e = F.col("_y") - F.col(f"_p{i}")
-        aggs += [F.avg(e * e).alias(f"_mse{i}"), F.avg(F.abs(e)).alias(f"_mae{i}")]
-    row = preds.groupBy(*by).agg(*aggs)
-    structs = []
-    for i, name in enumerate(models):
-        r2 = F.when(F.col("_vy") > 0, 1.0 - F.col(f"_mse{i}") / F.col("_vy"))
-        structs.append(F.struct(F.lit(name).alias("model"), F.sqrt(F.col(f"_mse{i}")).alias("rmse"),
-                                F.col(f"_mae{i}").alias("mae"), r2.alias("r2")))
-    return row.select(*by, "n", F.explode(F.array(*structs)).alias("m")).select(*by, "m.model", "n",
-                                                                               "m.rmse", "m.mae", "m.r2")
+    spark = df.sparkSession
+    by = list(by)
+    names = list(models)
+    weights = np.column_stack([models[n].coef for n in names]) if names else np.zeros((0, 0))
+    intercepts = np.array([models[n].intercept for n in names], dtype=float)
+    rows = df.select(*by, "features", F.col(label).alias("label"))
+    schema = ", ".join([f"`{c}` {t}" for c, t in df.select(*by).dtypes] + ["partial array<double>"])
+    partial = rows.mapInArrow(_partial_errors(weights, intercepts, by), schema)
+    summed = partial.groupBy(*by).agg(Summarizer.sum(array_to_vector("partial")).alias("s")).collect()
+    out = []
+    k = len(names)
+    for r in summed:
+        v = r.s.toArray()
+        n, sy, syy = v[0], v[1], v[2]
+        sse, sae = v[3:3 + k], v[3 + k:3 + 2 * k]
+        var = syy / n - (sy / n) ** 2
+        for i, name in enumerate(names):
+            r2 = 1.0 - (sse[i] / n) / var if var > 1e-12 * max(1.0, syy / n) else None
+            out.append((*[r[c] for c in by], name, int(n), float(np.sqrt(sse[i] / n)), float(sae[i] / n),
+                        None if r2 is None else float(r2)))
+    types = dict(df.select(*by).dtypes)
+    return spark.createDataFrame(out, ", ".join([f"`{c}` {types[c]}" for c in by]
+                                                + ["model string", "n bigint", "rmse double", "mae double",
+                                                   "r2 double"]))
 
 
 def coefficient_rows(model: LinearModel, names: Sequence[str]) -> list[tuple]:
