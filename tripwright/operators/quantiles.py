@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_ACCURACY = 10000
@@ -125,26 +126,38 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str,
     """Quartiles, whiskers at the furthest values within 1.5 IQR, outlier counts.
 
     Output: keys, n, q1, median, q3, iqr, lower_whisker, upper_whisker,
-    outliers_low, outliers_high, min, max.
+    outliers_low, outliers_high, min, max. The (keys, value) projection is
+    kept (memory, then disk) for the passes it takes; the result, one row
+    per group, is computed before it is released.
     """
     keys = list(keys)
-    data = _clean(df.select(*keys, F.col(value).cast("double").alias("_v")), "_v")
-    q = exact_quantiles(data, keys, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy,
-                        in_memory_limit)
-    q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
-          .withColumn("_lf", F.col("q1") - 1.5 * F.col("iqr"))
-          .withColumn("_uf", F.col("q3") + 1.5 * F.col("iqr")))
-    v = F.col("_v")
-    whiskers = (data.join(q.select(*keys, "_lf", "_uf"), keys, "inner")
-                    .groupBy(*keys).agg(
-                        F.min(F.when(v >= F.col("_lf"), v)).alias("lower_whisker"),
-                        F.max(F.when(v <= F.col("_uf"), v)).alias("upper_whisker"),
-                        F.count_if(v < F.col("_lf")).alias("outliers_low"),
-                        F.count_if(v > F.col("_uf")).alias("outliers_high"),
-                        F.min(v).alias("min"), F.max(v).alias("max")))
-    return q.join(whiskers, keys, "inner").select(
-        *keys, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
-        "outliers_low", "outliers_high", "min", "max")
+    data = _clean(df.select(*keys, F.col(value).cast("double").alias("_v")), "_v").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        q = exact_quantiles(data, keys, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy,
+                            in_memory_limit)
+        q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
+              .withColumn("_lf", F.col("q1") - 1.5 * F.col("iqr"))
+              .withColumn("_uf", F.col("q3") + 1.5 * F.col("iqr")))
+        v = F.col("_v")
+        whiskers = (data.join(q.select(*keys, "_lf", "_uf"), keys, "inner")
+                        .groupBy(*keys).agg(
+                            F.min(F.when(v >= F.col("_lf"), v)).alias("lower_whisker"),
+                            F.max(F.when(v <= F.col("_uf"), v)).alias("upper_whisker"),
+                            F.count_if(v < F.col("_lf")).alias("outliers_low"),
+                            F.count_if(v > F.col("_uf")).alias("outliers_high"),
+                            F.min(v).alias("min"), F.max(v).alias("max")))
+        out = q.join(whiskers, keys, "inner").select(
+            *keys, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
+            "outliers_low", "outliers_high", "min", "max")
+        return _materialize_small(out)
+    finally:
+        data.unpersist()
+
+
+def _materialize_small(out: DataFrame) -> DataFrame:
+    """Compute a per-group summary now, so inputs kept for it can be released."""
+    return out.sparkSession.createDataFrame(out.collect(), out.schema)
 
 
 def describe(df: DataFrame, keys: Sequence[str], value: str,
