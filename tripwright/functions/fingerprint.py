@@ -19,24 +19,36 @@ def timestamp_text(ts: Column) -> Column:
     return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
+def _expand_scientific(text: Column) -> Column:
+    """Plain decimal form of Spark's scientific double text, e.g. '1.25E-5'."""
+    sign = F.regexp_extract(text, r"^(-?)", 1)
+    lead = F.regexp_extract(text, r"^-?(\d)\.", 1)
+    frac = F.regexp_replace(F.regexp_extract(text, r"\.(\d+)E", 1), r"0+$", "")
+    exp = F.regexp_extract(text, r"E(-?\d+)$", 1).cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), lead, frac)
+    whole = F.concat(sign, lead, frac, F.repeat(F.lit("0"), exp - F.length(frac)))
+    mixed = F.concat(sign, lead, F.substring(frac, F.lit(1), exp), F.lit("."),
+                     F.substring(frac, exp + 1, F.length(frac)))
+    return F.when(exp < 0, small).when(F.length(frac) <= exp, whole).otherwise(mixed)
+
+
 def double_text(x: Column) -> Column:
     """The shortest decimal text of a double, without a trailing '.0'.
 
     Whole values print as integers; other values use Spark's shortest
     round-trip text, which is plain decimal for magnitudes in [1e-3, 1e7).
-    Outside that range Spark would print scientific notation, so those go
-    through a decimal with trailing zeros cut. Only cheap numeric checks run
-    per row; the regular expressions touch the rare values outside the range.
+    Outside that range Spark prints scientific notation, which is expanded
+    to plain digits. Only cheap numeric checks run per row; the regular
+    expressions touch the rare values outside the range.
     """
     whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
     plain_range = (F.abs(x) >= F.lit(1e-3)) & (F.abs(x) < F.lit(1e7))
-    via_decimal = F.regexp_replace(
-        F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
+    text = x.cast("string")
     return (F.when(x.isNull(), F.lit(None).cast("string"))
-             .when(whole & (x == 0) & (x.cast("string") == F.lit("-0.0")), F.lit("-0"))
+             .when(whole & (x == 0) & (text == F.lit("-0.0")), F.lit("-0"))
              .when(whole, x.cast("long").cast("string"))
-             .when(plain_range | F.isnan(x) | via_decimal.isNull(), x.cast("string"))
-             .otherwise(via_decimal))
+             .when(plain_range | F.isnan(x) | ~text.contains("E"), F.regexp_replace(text, r"\.0$", ""))
+             .otherwise(_expand_scientific(text)))
 
 
 def trip_id(service: Column, pickup: Column, dropoff: Column, pu: Column, do: Column,
