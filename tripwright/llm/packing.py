@@ -28,6 +28,8 @@ NEARLY_FULL = 0.99
 #: Pieces or open sequences packed together.
 BINS_PER_TASK = 100_000
 SPACE = re.compile(" ")
+#: Marks that may follow a word's letters; no apostrophe, which can begin a contraction.
+MARKS = ".,;:!?%$&*#)|"
 
 
 @functools.cache
@@ -37,8 +39,40 @@ def word_encoder(tokenizer: str) -> WordMemo:
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_file(tokenizer)
-    return WordMemo(lambda words: [np.array(e.ids, "<u4").tobytes() for e in
-                                   encoder.encode_batch_fast(words, add_special_tokens=False)])
+    vocabulary = encoder.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in
+                encoder.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def letters(words: list[str]) -> list[bytes]:
+        """Words of letters only, many to a call: each ends with its one end-of-word token."""
+        joined = [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)]
+        ids = np.concatenate(ids_of(joined))
+        ends = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    known_letters = WordMemo(letters)
+    known_others = WordMemo(lambda words: [ids.tobytes() for ids in ids_of(words)])
+    return WordMemo(lambda words: encode_in_parts(words, known_letters, known_others))
+
+
+def encode_in_parts(words: list[str], letters: WordMemo, others: WordMemo) -> list[bytes]:
+    """Encode words by their letters and the marks after them.
+
+    The tokenizer lower-cases and splits letters from marks, so "The", "the," and
+    "the." share one encoding. Words of another form are encoded whole.
+    """
+    stems = [word.rstrip(MARKS) for word in words]
+    # Lower-casing may add marks, and that of sigma depends on its place.
+    plain = [stem.isalpha() and stem.lower().isalpha() and "Σ" not in stem for stem in stems]
+    heads = letters([stem.lower() for stem, is_plain in zip(stems, plain) if is_plain])
+    tails = others([word[len(stem):] if is_plain else word
+                    for word, stem, is_plain in zip(words, stems, plain)])
+    return [next(heads) + tail if is_plain else tail for tail, is_plain in zip(tails, plain)]
 
 
 def token_bytes(text: str, encoder: WordMemo, end_id: int = 0) -> bytes:

@@ -16,7 +16,7 @@ class WordMemo:
     text repeats its words: most lookups never reach the tokenizer.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list], limit: int = 600_000):
+    def __init__(self, encode_many: Callable[[list[str]], list], limit: int = 1_000_000):
         self.encode_many, self.limit, self.known = encode_many, limit, {}
 
     def __call__(self, words: list[str]) -> Iterator:
