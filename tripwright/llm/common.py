@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tripwright.session import new_run_dir
 
@@ -41,3 +42,21 @@ def with_document_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).alias("id"), text.alias("text"),
                        F.xxhash64(text).alias("text_key"))
+
+
+def with_fields(schema: StructType, **fields: str) -> StructType:
+    """A copy of ``schema`` with fields added; ``StructType.add`` would alter the frame's own."""
+    added = [StructField(name, DataType.fromDDL(kind)) for name, kind in fields.items()]
+    return StructType([*schema.fields, *added])
+
+
+#: Rows of a few numbers each that may be sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of narrow rows for a broadcast join when it has few rows.
+
+    Beyond the bound the join shuffles, and adaptive execution splits its hot keys.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
