@@ -47,6 +47,7 @@ def made_up_texts():
 
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "NODE_LIMIT", 20)
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
     texts = made_up_texts()
     found = by_id(near_dedup.near_duplicates(docs_of(spark, texts)))
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == brute(texts)

@@ -33,6 +33,8 @@ TREES, DEPTH = 12, 4
 HASHES = 128
 #: A node with more classes branches, as long as its path has a further token.
 NODE_LIMIT = 300
+#: Classes of a node that are compared with each other or with another such block in a task.
+BLOCK = 500
 #: Of 256 token bits, sets with a similarity of 0.85 differ in 19 on average, with a deviation of 5.
 MAX_DIFFERENT_BITS = 45
 
@@ -164,17 +166,70 @@ def link_classes(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     links = stored(confirmed(stored(pairs, "pairs"), texts), "links")
     found = connected_components(links)
 
-    # Then every pair of a node that isn't connected yet.
+    # Then those that still have a likely partner outside their group.
     group = F.coalesce("component", "class").alias("group")
-    placed = stored(nodes.join(found, nodes["class"] == found["node"], "left")
-                    .select(nodes["node"], "class", "n", "b0", "b1", "b2", "b3", group), "placed")
+    placed = nodes.join(found, nodes["class"] == found["node"], "left").select(
+        nodes["node"], "class", "n", "b0", "b1", "b2", "b3", group)
     mixed = placed.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
     placed = stored(placed.join(mixed.select("node"), "node"), "placed")
-    pairs = (placed.alias("x").join(placed.alias("y"), (F.col("x.node") == F.col("y.node"))
-                                    & (F.col("x.class") < F.col("y.class")) & (F.col("x.group") != F.col("y.group"))
-                                    & alike("x", "y"))
-             .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
-    return connected_components(links.select("a", "b").union(confirmed(stored(pairs, "pairs"), texts)))
+    open_ends = placed.alias("x").join(
+        placed.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.group") != F.col("y.group")) & alike("x", "y"),
+        "left_semi")
+    more = compare_nodes(stored(open_ends.select("node", "class", "group"), "open"), texts)
+    return connected_components(links.select("a", "b").union(more))
+
+
+def compare_nodes(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect the groups within each node of ``members``, found on full sets.
+
+    A node of more than BLOCK members is cut into blocks, and every two blocks meet in a task
+    of their own: all pairs are compared, while no task holds more than two blocks.
+    """
+    sizes = members.groupBy("node").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
+    met = (members.join(sizes, "node")
+           .select("node", "class", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+           .select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "class", "group"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting, rows = None, []
+
+        def links() -> pa.RecordBatch:
+            pairs = np.array(connecting_pairs(rows), np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+        for batch in batches:
+            for key, number, group, text in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
+                if key != meeting:
+                    yield links()
+                    meeting, rows = key, []
+                rows.append((number, group, shingle_set(text.as_py())))
+        yield links()
+
+    return (met.join(texts, "class").select("meeting", "class", "group", "text")
+            .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long"))
+
+
+def connecting_pairs(rows: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int]]:
+    """Similar pairs of (class, group, set) rows that together join all groups that links join."""
+    if len(rows) < 2:
+        return []
+    sizes = np.array([len(shingles) for _, _, shingles in rows])
+    distinct, codes = np.unique(np.concatenate([shingles for _, _, shingles in rows]), return_inverse=True)
+    ends = np.cumsum(sizes)
+    groups = np.array([group for _, group, _ in rows])
+    pairs = []
+    for i, (number, _, _) in enumerate(rows):
+        if (groups == groups[i]).all():
+            continue
+        own = np.zeros(len(distinct), bool)
+        own[codes[ends[i] - sizes[i]:ends[i]]] = True
+        common = np.add.reduceat(own[codes], ends - sizes, dtype=np.int64)
+        for j in np.flatnonzero(100 * common >= PERCENT * (sizes + sizes[i] - common)).tolist():
+            if groups[j] != groups[i]:
+                pairs.append((number, rows[j][0]))
+                groups[groups == groups[j]] = groups[i]
+    return pairs
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
