@@ -47,6 +47,17 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, run_size):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in found)
 
 
+def test_naming_passages_equals_comparing_pairs():
+    rng = random.Random(4)
+    for _ in range(300):
+        gram = b"g" * sd.GRAM
+        contexts = sorted({gram + bytes(rng.choice(b"aaaaaaaaaaab") for _ in range(24)) + bytes(rng.choice(b"aaaaaaaaaab") for _ in range(24))
+                           for _ in range(12)})
+        contexts += [c[:40] + sd.OUTSIDE * 10 + c[50:60] + sd.OUTSIDE * 14 for c in contexts[:3]]
+        least = [rng.randrange(9) for _ in contexts]
+        assert sd.reaches(contexts, least) == sd.reaches_of_many(contexts, least)
+
+
 def test_merging_equals_sorting():
     rng = random.Random(2)
     lists = [sorted(bytes(rng.choice(b"ab") for _ in range(12)) for _ in range(rng.randrange(1, 60))) for _ in range(7)]

@@ -30,6 +30,8 @@ REACH = PASSAGE - GRAM
 OUTSIDE = b"\xff"
 #: Suffixes of a sorted run, and bytes of text whose anchors travel together.
 RUN_SUFFIXES, PACK_BYTES = 200_000, 8_000_000
+#: So many different surroundings of an anchor are compared in pairs.
+FEW = 8
 
 BASE = 0x9E3779B97F4A7C15
 
@@ -176,7 +178,7 @@ def sorted_runs(docs: DataFrame, parts: int) -> DataFrame:
                 padded = OUTSIDE * REACH + text + OUTSIDE * REACH
                 for place, part in zip(places[wanted].tolist(), (own[wanted] >> 32).tolist()):
                     at = place + REACH
-                    rows.append((part, padded[at:at + PASSAGE] + padded[place:at], number, doc, place))
+                    rows.append((part, padded[at:at + PASSAGE] + padded[place:at][::-1], number, doc, place))
                 if len(rows) >= RUN_SUFFIXES:
                     yield front_coded()
                     rows.clear()
@@ -252,21 +254,65 @@ def merged(runs: list[Run]) -> Iterator[tuple[bytes, int, int, int]]:
             node //= 2
 
 
-def repeated_spans(suffixes: list[bytes], ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of what each of these suffixes with equal first bytes repeats of a smaller id; 0, 0 for nothing."""
-    around = np.frombuffer(b"".join(s[PASSAGE:] + s[:PASSAGE] for s in suffixes), np.uint8).reshape(len(suffixes), -1)
-    before, after = np.full(len(ids), -1), np.full(len(ids), -1)
+def repeated_spans(suffixes: list[bytes], ids: list[int], places: list[int]) -> Iterator[tuple[int, int, int]]:
+    """(number, start, end) of what these suffixes with equal first bytes repeat of a smaller id.
+
+    They are sorted, and hold what follows an anchor, then what precedes it, backwards.
+    """
+    contexts: list[bytes] = []
+    least: list[int] = []
+    which: list[int] = []
+    for suffix, number in zip(suffixes, ids):
+        if contexts and suffix == contexts[-1]:
+            least[-1] = min(least[-1], number)
+        else:
+            contexts.append(suffix)
+            least.append(number)
+        which.append(len(contexts) - 1)
+    reach = reaches(contexts, least) if len(contexts) <= FEW else reaches_of_many(contexts, least)
+    for i, number in enumerate(ids):
+        found = reach[which[i]]
+        if least[which[i]] < number:  # the whole surroundings are repeated
+            suffix = contexts[which[i]]
+            found = (inside(suffix[PASSAGE:]), PASSAGE - inside(suffix[:PASSAGE]))
+        if found and found[0] >= found[1]:
+            yield i, places[i] - found[0], places[i] - found[1] + PASSAGE
+
+
+def inside(part: bytes) -> int:
+    return len(part.rstrip(OUTSIDE))
+
+
+def reaches(contexts: list[bytes], least: list[int]) -> list[tuple[int, int] | None]:
+    """How far before the anchor the first and the last passage start that a smaller id has, too."""
+    result = []
+    for a, own in zip(contexts, least):
+        first, last = -1, PASSAGE
+        for b, other in zip(contexts, least):
+            if other < own:
+                after = min(common_prefix(a[:PASSAGE], b[:PASSAGE], GRAM), inside(a[:PASSAGE]))
+                before = min(common_prefix(a[PASSAGE:], b[PASSAGE:], 0), inside(a[PASSAGE:]))
+                if before + after >= PASSAGE:
+                    first, last = max(first, before), min(last, PASSAGE - after)
+        result.append((first, last) if first >= 0 else None)
+    return result
+
+
+def reaches_of_many(contexts: list[bytes], least: list[int]) -> list[tuple[int, int] | None]:
+    """The same for any number of contexts, by naming their passages instead of comparing pairs."""
+    ids = np.array(least)
+    around = np.frombuffer(b"".join(s[:PASSAGE - 1:-1] + s[:PASSAGE] for s in contexts), np.uint8).reshape(len(contexts), -1)
+    first, last = np.full(len(ids), -1), np.full(len(ids), -1)
     for j in range(REACH + 1):
         passages = np.ascontiguousarray(around[:, REACH - j:REACH - j + PASSAGE])
-        inside = (passages[:, 0] != 255) & (passages[:, -1] != 255)
+        whole = (passages[:, 0] != 255) & (passages[:, -1] != 255)
         names, which = np.unique(passages.view(f"V{PASSAGE}").ravel(), return_inverse=True)
-        least = np.full(len(names), np.iinfo(np.int64).max)
-        np.minimum.at(least, which, ids)
-        hit = inside & (least[which] < ids)
-        before[hit] = j
-        after[hit & (after < 0)] = j
-    found = before >= 0
-    return np.where(found, places - before, 0), np.where(found, places - after + PASSAGE, 0)
+        smallest = np.full(len(names), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, which, ids)
+        hit = whole & (smallest[which] < ids)
+        first[hit] = j
+        last[hit & (last < 0)] = j
+    return [(a, b) if a >= 0 else None for a, b in zip(first.tolist(), last.tolist())]
 
 
 def merge_runs(runs: DataFrame, parts: int) -> DataFrame:
@@ -275,17 +321,17 @@ def merge_runs(runs: DataFrame, parts: int) -> DataFrame:
         held, part = [], None
 
         def spans() -> pa.RecordBatch:
-            ids, docs, places = ([row[c].values.to_numpy() for row in held] for c in (3, 4, 5))
-            found: list[tuple[np.ndarray, np.ndarray]] = []
-            group: list[tuple[bytes, int, int]] = []
+            ids, docs, places = ([row[c].values.to_pylist() for row in held] for c in (3, 4, 5))
+            owners, values, group = [], [], []
 
             def close() -> None:
-                own = np.array([ids[run][row] for _, run, row in group], np.int64)
-                if own.min() == own.max():
+                own = [ids[run][row] for _, run, row in group]
+                if min(own) == max(own):
                     return
-                start, end = repeated_spans([s for s, _, _ in group], own, np.array([places[run][row] for _, run, row in group], np.int64))
-                owners = np.array([docs[run][row] for _, run, row in group], np.int64)
-                found.append((owners[end > 0], (start << 32 | end)[end > 0]))
+                at = [places[run][row] for _, run, row in group]
+                for i, start, end in repeated_spans([s for s, _, _ in group], own, at):
+                    owners.append(docs[group[i][1]][group[i][2]])
+                    values.append(start << 32 | end)
 
             for suffix, known, run, row in merged([Run(*(row[c].as_py() for c in range(3)), i) for i, row in enumerate(held)]):
                 if known < GRAM and group:
@@ -294,7 +340,7 @@ def merge_runs(runs: DataFrame, parts: int) -> DataFrame:
                 group.append((suffix, run, row))
             if group:
                 close()
-            owners, values = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.int64),) * 2
+            owners, values = np.array(owners, np.int64), np.array(values, np.int64)
             order = np.argsort(owners, kind="stable")
             names, first = np.unique(owners[order], return_index=True)
             return pa.RecordBatch.from_arrays([pa.array(names), lists(values[order], first)], names=["doc", "spans"])
@@ -329,7 +375,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sharing = rows.join(broadcast_if_small(names), "doc")
     keys = keys.groupBy("doc").agg(F.flatten(F.collect_list("keys")).alias("keys"))
     sharing = stored(sharing.join(keys, "doc"), "sharing")
-    spans = merge_runs(sorted_runs(sharing.dropDuplicates(["doc"]), parts), parts)
+    spans = merge_runs(sorted_runs(sharing, parts), parts)
     spans = spans.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
