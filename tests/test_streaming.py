@@ -1,5 +1,6 @@
 """Streaming loads over monthly files built here: restart without loss or repeats."""
 
+import os
 import shutil
 
 from tests.test_write_scenarios import _yellow_file, _zones
@@ -64,3 +65,22 @@ def test_obt_and_count_streams_match_batch(spark, tmp_path):
     got = {(r.partition_month, r.rows) for r in spark.table(counts_t).collect()}
     want = {(r.partition_month, r["count"]) for r in batch.groupBy("partition_month").count().collect()}
     assert got == want
+
+
+def test_newest_of_two_files_of_a_month_in_one_batch(spark, tmp_path):
+    src = _land(tmp_path, [1, 2, 3])
+    landing = tmp_path / "landing"
+    (landing / "again").mkdir(parents=True)
+    older, newer = landing / "yellow_tripdata_2024-02.parquet", landing / "again" / "yellow_tripdata_2024-02.parquet"
+    shutil.copy(src / "yellow_tripdata_2024-02.parquet", older)
+    shutil.copy(src / "yellow_tripdata_2024-03.parquet", newer)
+    os.utime(older, (1_700_000_000, 1_700_000_000))
+    schema = spark.read.parquet(str(older)).schema
+    table = I.raw_table(spark, "yellow", str(tmp_path / "raw"))
+    ST.ingest_stream(spark, str(landing), schema, "yellow", table, str(tmp_path / "ck"), "r", "2025-11-01T10:00:00")
+    wide = B.obt_table(spark, str(tmp_path / "obt"))
+    ST.obt_stream(spark, str(landing), schema, "yellow", wide, _zones(spark), str(tmp_path / "ck2"), "r", "2025-11-01T10:00:00")
+    rows = spark.read.parquet(str(newer)).count()
+    assert rows != spark.read.parquet(str(older)).count()
+    assert spark.table(table).count() == rows
+    assert spark.table(wide).count() == B.build_obt(spark.table(table), None, _zones(spark)).count()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -57,35 +56,47 @@ def row_hash_unit(cols, seed: int) -> Column:
     return (F.abs(h % F.lit(1 << 53)).cast("double") / float(1 << 53))
 
 
+# Copies of one row that are dealt to tasks together.
+COPIES_PER_CHUNK = 10_000
+# Bins of a period's random keys; the sample is cut at a bin's edge, then ranked within it.
+KEY_BINS = 4096
+
+
+def numbered_copies(frame: DataFrame) -> DataFrame:
+    """``frame`` with ``_copy``: the number of a row among its identical copies.
+
+    Identical rows are counted before the shuffle and written out again in chunks,
+    so a very common row is spread over tasks.
+    """
+    counts = frame.groupBy(*S.FRAME_NAMES).agg(F.count(F.lit(1)).alias("_n"))
+    last = F.floor((F.col("_n") - 1) / COPIES_PER_CHUNK)
+    chunks = counts.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    first = F.col("_chunk") * COPIES_PER_CHUNK
+    copies = F.sequence(first, F.least(first + COPIES_PER_CHUNK, F.col("_n")) - 1)
+    return chunks.withColumn("_copy", F.explode(copies)).select(*S.FRAME_NAMES, "_copy")
+
+
 def sample_per_period(frame: DataFrame, n: int = 50000, seed: int = 42, quick: bool = False) -> DataFrame:
     """At most ``n`` uniformly drawn rows per (year, month), seeded.
 
-    Each row gets a seeded hash of its values as its random key; the sample
-    of a month is the ``n`` rows with the smallest keys. To keep a month's
-    work bounded by ``n`` instead of by the month's size, rows are first cut
-    at a key threshold that leaves, with overwhelming probability, more than
-    ``n`` candidates; a month where the cut leaves too few is redone without
-    it. The same seed gives the same sample for any partitioning.
+    Every row, each copy of a repeated one included, has a random key: a seeded hash
+    of its values and copy number. The sample of a month is the ``n`` rows with the
+    smallest keys. A histogram of the keys gives the bin in which the ``n``-th lies, so
+    only rows up to its edge are ranked. The same seed gives the same sample for any
+    partitioning.
     """
     data = frame.where(F.col("month") == 1) if quick else frame
-    keyed = data.withColumn("_u", row_hash_unit([F.col(c) for c in S.FRAME_NAMES], seed))
-    sizes = keyed.groupBy("year", "month").agg(F.count(F.lit(1)).alias("_rows"))
-    # Binomial margin of ten standard deviations above n.
-    margin = float(n) + 10.0 * math.sqrt(n) + 10.0
-    cut = sizes.withColumn("_t", F.least(F.lit(1.0), F.lit(margin) / F.col("_rows")))
-    cand = keyed.join(F.broadcast(cut), ["year", "month"]).where(F.col("_u") < F.col("_t"))
-    got = cand.groupBy("year", "month").agg(F.count(F.lit(1)).alias("_cand"))
-    short = cut.join(got, ["year", "month"], "left").where(
-        F.coalesce(F.col("_cand"), F.lit(0)) < F.least(F.col("_rows"), F.lit(n))).select("year", "month")
-    short = short.cache()
-    if short.limit(1).count() > 0:
-        redo = keyed.join(F.broadcast(short), ["year", "month"], "left_semi")
-        cand = cand.join(F.broadcast(short), ["year", "month"], "left_anti").select(keyed.columns).unionByName(redo)
-    else:
-        cand = cand.select(keyed.columns)
-    order = Window.partitionBy("year", "month").orderBy("_u", *S.FRAME_NAMES)
-    return (cand.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n)
-                .select(*S.FRAME_NAMES))
+    keyed = numbered_copies(data).withColumn("_u", row_hash_unit([*[F.col(c) for c in S.FRAME_NAMES], F.col("_copy")], seed))
+    keyed = keyed.withColumn("_bin", F.floor(F.col("_u") * KEY_BINS).cast("int"))
+    bins = keyed.groupBy("year", "month", "_bin").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("year", "month").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    cut = (bins.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).where(F.col("_before") < n)
+           .groupBy("year", "month").agg(F.max("_bin").alias("_last")))
+    # A row for each month: small at any size of the frame.
+    candidates = keyed.join(F.broadcast(cut), ["year", "month"]).where(F.col("_bin") <= F.col("_last"))
+    order = Window.partitionBy("year", "month").orderBy("_u", *S.FRAME_NAMES, "_copy")
+    return (candidates.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n)
+            .select(*S.FRAME_NAMES))
 
 
 def duplicate_counts(split_frame: DataFrame) -> DataFrame:

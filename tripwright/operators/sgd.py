@@ -1,26 +1,18 @@
-"""Stochastic gradient descent for linear regression, distributed by epochs.
+"""Stochastic gradient descent for linear regression, in mini-batches of hashed rows.
 
-Per row the update is w −= η(x·err + αw), b −= η·err with a constant step η,
-visiting rows in a seeded random order each epoch. Each epoch's model is the
-average of its iterates (Polyak and Juditsky, 1992), which removes most of
-the noise a constant step leaves in the last iterate.
+A seeded hash deals every training row to one of ``BUCKETS`` buckets, and one pass
+gathers each bucket's sufficient statistics. The gradient of a bucket's mean squared
+error follows from its statistics alone, so the steps of all epochs, grid points and
+folds are taken on the driver from a table of fixed size, whatever the number of rows.
 
-Rows are spread over tasks. When a fit's rows need several tasks, every
-epoch is one Spark job: each task starts from the current weights, and the
-driver averages the tasks' weights by their row counts (parameter mixing;
-Zinkevich et al., 2010). When one task holds all of a fit's rows, that task
-runs the fit to the end in a single job. Several fits (grid points, folds)
-advance in the same pass, spread over task groups.
-
-Losses never need another pass: the mean squared error of any weights on a
-row group follows from the group's sufficient statistics, so the holdout
-loss that drives early stopping and the loss history are exact and cheap.
+An epoch visits the buckets in a seeded random order with a constant step, and its
+model is the average of its iterates (Polyak and Juditsky, 1992), which removes most of
+the noise that a constant step leaves. Losses are exact, from the same statistics.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -30,8 +22,9 @@ from pyspark.sql import DataFrame, functions as F
 from tripwright.operators.frame import row_hash_unit
 from tripwright.operators.linear import LinearModel, Stats, gather_stats
 
-# Rows each SGD task visits per epoch, at least.
-ROWS_PER_TASK = 100_000
+# Mini-batches of an epoch.
+BUCKETS = 512
+HOLDOUT = -1
 
 
 @dataclass
@@ -40,8 +33,6 @@ class SgdFit:
     learning_rate: float
     alpha: float
     folds: frozenset | None = None  # training folds (None: all rows)
-    w: np.ndarray | None = None
-    b: float = 0.0
     best_loss: float = math.inf
     best_w: np.ndarray | None = None
     best_b: float = 0.0
@@ -51,168 +42,24 @@ class SgdFit:
     done: bool = False
     failed: bool = False
     history: list = field(default_factory=list)
-    suffix: list = field(default_factory=list)
-    train_stats: Stats | None = None
-    holdout_stats: Stats | None = None
-
-
-def _kernels():
-    """The per-epoch pass and the early-stopping rule, as self-contained
-    functions: tasks receive them by value and need nothing installed."""
-    import math as _math
-
-    import numpy as _np
-
-    def sse(st, w, b):
-        n, sx, sy, xtx, xty, yty = st
-        return float(yty - 2 * w @ xty - 2 * b * sy + w @ xtx @ w + 2 * b * (w @ sx) + n * b * b)
-
-    def one_pass(x, y, idx, w, b, lr, alpha, rng, block=64):
-        """One epoch of per-row updates, computed a block of rows at a time.
-
-        Within a block of m rows the residuals r_i = x_i·w_i + b_i − y_i of
-        the sequential updates satisfy a unit lower-triangular system built
-        from the block's Gram matrix, so the block's m updates, its final
-        weights and the sum of its iterates follow from a few small matrix
-        products instead of m Python-level steps. The arithmetic is that of
-        the row-by-row loop, reordered.
-        """
-        idx = idx[rng.permutation(len(idx))]
-        w, b = _np.array(w, dtype=float), float(b)
-        w_sum, b_sum = _np.zeros_like(w), 0.0
-        d = 1.0 - lr * alpha
-        shapes = {}
-
-        def constants(m):
-            # Per block length: decay weights of the triangular system and of
-            # the final and summed iterates; computed once per epoch.
-            if m not in shapes:
-                ar = _np.arange(m)
-                powers = d ** _np.arange(m + 1)
-                gap = ar[:, None] - 1 - ar[None, :]
-                lower = gap >= 0
-                decay = _np.where(lower, powers[_np.clip(gap, 0, None)], 0.0)
-                shapes[m] = (ar, powers, decay, lower.astype(float), _np.eye(m),
-                             powers[m - 1 - ar], _np.cumsum(powers[:m])[::-1], powers[1:m + 1].sum())
-            return shapes[m]
 
-        for start in range(0, len(idx), block):
-            rows = idx[start:start + block]
-            xb, yb = x[rows], y[rows]
-            m = len(rows)
-            ar, powers, decay, ones, eye, tail, geo, iter_sum = constants(m)
-            k = decay * (xb @ xb.T) + ones
-            base = powers[:m] * (xb @ w) + b - yb
-            try:
-                r = _np.linalg.solve(eye + lr * k, base)
-            except _np.linalg.LinAlgError:
-                r = _np.full(m, _np.nan)
-            if not _np.all(_np.isfinite(r)):
-                nan = _np.full_like(w, _np.nan)
-                return nan, _math.nan, nan, _math.nan
-            w_sum += iter_sum * w - lr * (xb.T @ (r * geo))
-            b_sum += m * b - lr * float((r * (m - ar)).sum())
-            w = powers[m] * w - lr * (xb.T @ (r * tail))
-            b = b - lr * float(r.sum())
-        return w, b, w_sum / len(idx), b_sum / len(idx)
-
-    def record(s, epoch_w, epoch_b, tol, patience, early):
-        s["epochs"] += 1
-        # The model after t epochs averages the epoch averages of the last
-        # half of the run (suffix averaging), dropping the early transient.
-        s["suffix"].append((_np.array(epoch_w), float(epoch_b)))
-        tail = s["suffix"][len(s["suffix"]) // 2:]
-        avg_w = _np.mean([w for w, _ in tail], axis=0)
-        avg_b = float(_np.mean([b for _, b in tail]))
-        tr, ho = s["tr"], s["ho"]
-        train_mse = sse(tr, avg_w, avg_b) / tr[0] if tr is not None and tr[0] else _math.nan
-        hold_mse = sse(ho, avg_w, avg_b) / ho[0] if (early and ho is not None and ho[0]) else train_mse
-        s["history"].append((s["epochs"], train_mse, hold_mse))
-        if not (_math.isfinite(train_mse) and _math.isfinite(hold_mse) and _np.all(_np.isfinite(avg_w))):
-            s["failed"], s["done"] = True, True
+    def record(self, w: np.ndarray, b: float, train: Stats, holdout: Stats | None, tol: float,
+               patience: int) -> None:
+        """Take note of an epoch's model and decide whether to go on."""
+        self.epochs += 1
+        train_mse = train.sse(w, b) / train.n
+        hold_mse = holdout.sse(w, b) / holdout.n if holdout else train_mse
+        self.history.append((self.epochs, train_mse, hold_mse))
+        if not (math.isfinite(train_mse) and math.isfinite(hold_mse)):
+            self.failed = self.done = True
             return
-        if hold_mse < s["best_loss"]:
-            s["best_loss"], s["best_w"], s["best_b"] = hold_mse, _np.array(avg_w), float(avg_b)
-        if hold_mse < s["patience_loss"] - tol:
-            s["patience_loss"], s["no_improve"] = hold_mse, 0
+        if hold_mse < self.best_loss:
+            self.best_loss, self.best_w, self.best_b = hold_mse, w, b
+        if hold_mse < self.patience_loss - tol:
+            self.patience_loss, self.no_improve = hold_mse, 0
         else:
-            s["no_improve"] += 1
-            if early and s["no_improve"] >= patience:
-                s["done"] = True
-
-    return one_pass, record
-
-
-_STATE_FIELDS = ("learning_rate", "alpha", "folds", "w", "b", "best_loss", "best_w", "best_b",
-                 "patience_loss", "no_improve", "epochs", "done", "failed", "history", "suffix")
-
-
-def _stats_tuple(st: Stats | None):
-    return None if st is None else (st.n, st.sx, st.sy, st.xtx, st.xty, st.yty)
-
-
-def _to_state(f: SgdFit) -> dict:
-    s = {k: getattr(f, k) for k in _STATE_FIELDS}
-    s["tr"], s["ho"] = _stats_tuple(f.train_stats), _stats_tuple(f.holdout_stats)
-    return s
-
-
-def _from_state(f: SgdFit, s: dict) -> None:
-    for k in _STATE_FIELDS:
-        setattr(f, k, s[k])
-
-
-def _task(fits: dict, seed: int, has_fold: bool, local: bool, max_iter: int, tol: float,
-          patience: int, early: bool):
-    one_pass, record = _kernels()
-
-    def run(batches):
-        import pickle as _pickle
-
-        import numpy as _np
-        import pyarrow as pa
-        from pyspark import TaskContext
-        part = TaskContext.get().partitionId()
-        xs, ys, fs, gs = [], [], [], []
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            feats = batch.column("features")
-            p = len(feats[0].as_py())
-            xs.append(_np.asarray(feats.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, p))
-            ys.append(_np.asarray(batch.column("label").to_numpy(zero_copy_only=False), dtype=float))
-            gs.append(_np.asarray(batch.column("_group").to_numpy(zero_copy_only=False)))
-            if has_fold:
-                fs.append(_np.asarray(batch.column("fold").to_numpy(zero_copy_only=False)))
-        if not xs:
-            return
-        x, y, group = _np.vstack(xs), _np.concatenate(ys), _np.concatenate(gs)
-        fold = _np.concatenate(fs) if has_fold else None
-        ids, ns, blobs = [], [], []
-        for fid, (fgroup, s) in fits.items():
-            mask = group == fgroup
-            if s["folds"] is not None:
-                mask &= _np.isin(fold, list(s["folds"]))
-            idx = _np.flatnonzero(mask)
-            if len(idx) == 0:
-                continue
-            if local:
-                while not s["done"] and s["epochs"] < max_iter:
-                    rng = _np.random.default_rng([seed, s["epochs"], part, fid])
-                    s["w"], s["b"], aw, ab = one_pass(x, y, idx, s["w"], s["b"], s["learning_rate"],
-                                                      s["alpha"], rng)
-                    record(s, aw, ab, tol, patience, early)
-                result = s
-            else:
-                rng = _np.random.default_rng([seed, s["epochs"], part, fid])
-                result = one_pass(x, y, idx, s["w"], s["b"], s["learning_rate"], s["alpha"], rng)
-            ids.append(fid)
-            ns.append(len(idx))
-            blobs.append(_pickle.dumps(result))
-        if ids:
-            yield pa.RecordBatch.from_pydict({"fit": pa.array(ids, pa.int32()), "n": pa.array(ns, pa.int64()),
-                                              "state": pa.array(blobs, pa.binary())})
-    return run
+            self.no_improve += 1
+            self.done = holdout is not None and self.no_improve >= patience
 
 
 def holdout_flag(df: DataFrame, columns: Sequence[str], fraction: float, seed: int) -> DataFrame:
@@ -220,103 +67,64 @@ def holdout_flag(df: DataFrame, columns: Sequence[str], fraction: float, seed: i
     return df.withColumn("_holdout", row_hash_unit([F.col(c) for c in columns], seed + 7919) < fraction)
 
 
+def descend(fit: SgdFit, batches: list[Stats], holdout: Stats | None, max_iter: int, tol: float,
+            patience: int, seed: int) -> None:
+    """Run one fit to its end over the statistics of its mini-batches.
+
+    A bucket's step is scaled by its share of an average bucket's rows, so rows
+    weigh the same wherever the hash puts them.
+    """
+    train = sum(batches[1:], batches[0])
+    mean_rows = train.n / len(batches)
+    # Means with a column of ones: one matrix gives the gradients of weights and intercept.
+    curves = np.array([np.block([[s.xtx, s.sx[:, None]], [s.sx[None, :], np.array([[s.n]])]]) for s in batches]) / mean_rows
+    slopes = np.array([np.append(s.xty, s.sy) for s in batches]) / mean_rows
+    decay = np.append(np.full(train.p, fit.learning_rate * fit.alpha), 0.0)
+    steps = np.eye(train.p + 1) - fit.learning_rate * curves - np.diag(decay)
+    pulls = fit.learning_rate * slopes
+    weights = np.zeros(train.p + 1)
+    rng = np.random.default_rng(seed)
+    averages: list[np.ndarray] = []
+    while not fit.done and fit.epochs < max_iter:
+        total = np.zeros_like(weights)
+        for i in rng.permutation(len(batches)):
+            weights = steps[i] @ weights + pulls[i]
+            total += weights
+        averages.append(total / len(batches))
+        # The last quarter of the epochs is averaged, which drops the way there.
+        average = np.mean(averages[3 * len(averages) // 4:], axis=0)
+        fit.record(average[:-1], float(average[-1]), train, holdout, tol, patience)
+
+
 def fit_sgd_many(train: DataFrame, fits: list[SgdFit], id_columns: Sequence[str], max_iter: int = 1000,
                  tol: float = 1e-4, early_stopping: bool = True, validation_fraction: float = 0.1,
-                 n_iter_no_change: int = 10, seed: int = 42, fold_col: str | None = None,
-                 partitions: int | None = None) -> list[SgdFit]:
-    """Run several SGD fits over ``train`` (features, label[, fold]).
+                 n_iter_no_change: int = 10, seed: int = 42, fold_col: str | None = None) -> list[SgdFit]:
+    """Run several SGD fits over ``train`` (features, label[, fold]) from one pass.
 
     With early stopping, a seeded ``validation_fraction`` of the rows (by a
     hash of ``id_columns``) is held out; a fit stops after
     ``n_iter_no_change`` epochs without its holdout loss improving by more
     than ``tol`` and keeps the model of its best holdout epoch, also when
-    ``max_iter`` is reached. A fit whose loss turns non-finite is marked
-    failed.
+    ``max_iter`` is reached. A fit whose loss turns non-finite, or that has no
+    rows, is marked failed. The result is the same for any partitioning, up to
+    rounding.
     """
-    spark = train.sparkSession
     cols = ["features", "label"] + ([fold_col] if fold_col else [])
-    data = train.select(*cols, *[c for c in id_columns if c not in cols])
-    if fold_col and fold_col != "fold":
-        data = data.withColumnRenamed(fold_col, "fold")
-    if early_stopping:
-        data = holdout_flag(data, id_columns, validation_fraction, seed)
-    else:
-        data = data.withColumn("_holdout", F.lit(False))
-    keys = ["_holdout"] + (["fold"] if fold_col else [])
-    stats = gather_stats(data, keys)
-    n_rows = sum(s.n for s in stats.values())
-    # Averaging weights across tasks slows convergence per epoch, so each task
-    # gets a large block of rows; parallelism grows with the data.
-    n_parts = partitions or max(1, min(spark.sparkContext.defaultParallelism, int(n_rows // ROWS_PER_TASK)))
-    # Twice as many groups as cores lets the scheduler balance fits of unequal
-    # length; each group only receives the folds its fits train on.
-    n_groups = max(1, min(len(fits), 2 * spark.sparkContext.defaultParallelism // n_parts))
-    p = next(iter(stats.values())).p
-
-    def summed(f: SgdFit, holdout: bool) -> Stats | None:
-        acc = None
-        for k, st in stats.items():
-            if k[0] != holdout or (f.folds is not None and k[1] not in f.folds):
-                continue
-            acc = st if acc is None else acc + st
-        return acc
-
-    for f in fits:
-        f.w = np.zeros(p) if f.w is None else f.w
-        f.best_w = f.w.copy()
-        f.train_stats, f.holdout_stats = summed(f, False), summed(f, True)
-    rows = data.where(~F.col("_holdout")).select("features", "label", *(["fold"] if fold_col else []))
-    if fold_col:
-        need: dict = {}
-        for i, f in enumerate(fits):
-            for k in (f.folds if f.folds is not None else {k[1] for k in stats}):
-                need.setdefault(k, set()).add(i % n_groups)
-        pairs = []
-        for k, groups in need.items():
-            pairs += [F.lit(k), F.array(*[F.lit(g) for g in sorted(groups)])]
-        rows = rows.withColumn("_group", F.explode(F.element_at(F.create_map(*pairs), F.col("fold"))))
-    else:
-        rows = rows.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
-    rows = rows.withColumn("_pkey", F.col("_group") * n_parts + F.floor(F.rand(seed) * n_parts))
-    rows = rows.repartitionByRange(n_parts * n_groups, "_pkey").persist()
-    local = n_parts == 1
-    schema = "fit int, n long, state binary"
-    _, record = _kernels()
-    try:
-        while True:
-            active = {i: (i % n_groups, _to_state(f)) for i, f in enumerate(fits)
-                      if not f.done and f.epochs < max_iter}
-            if not active:
-                break
-            task = _task(active, seed, fold_col is not None, local, max_iter, tol, n_iter_no_change,
-                         early_stopping)
-            out = rows.mapInArrow(task, schema).collect()
-            if local:
-                for r in out:
-                    _from_state(fits[r.fit], pickle.loads(r.state))
-                for i in active:
-                    fits[i].done = True
-                continue
-            sums: dict[int, list] = {}
-            for r in out:
-                w, b, aw, ab = pickle.loads(r.state)
-                acc = sums.setdefault(r.fit, [0, np.zeros(p), 0.0, np.zeros(p), 0.0])
-                acc[0] += r.n
-                acc[1] += r.n * w
-                acc[2] += r.n * b
-                acc[3] += r.n * aw
-                acc[4] += r.n * ab
-            for i, (_, s) in active.items():
-                f = fits[i]
-                if i not in sums:
-                    f.done = True
-                    continue
-                n, ws, bs, wa, ba = sums[i]
-                s["w"], s["b"] = ws / n, bs / n
-                record(s, wa / n, ba / n, tol, n_iter_no_change, early_stopping)
-                _from_state(f, s)
-    finally:
-        rows.unpersist()
+    data = holdout_flag(train.select(*cols, *[c for c in id_columns if c not in cols]), id_columns,
+                        validation_fraction if early_stopping else 0.0, seed)
+    bucket = F.floor(row_hash_unit([F.col(c) for c in id_columns], seed) * BUCKETS).cast("int")
+    data = data.withColumn("_bucket", F.when(F.col("_holdout"), HOLDOUT).otherwise(bucket))
+    stats = gather_stats(data, ["_bucket"] + ([fold_col] if fold_col else []))
+    for fit in fits:
+        batches: dict[int, Stats] = {}
+        for key, part in sorted(stats.items()):
+            if fit.folds is None or key[1] in fit.folds:
+                batches[key[0]] = batches[key[0]] + part if key[0] in batches else part
+        holdout = batches.pop(HOLDOUT, None)
+        if batches:
+            descend(fit, list(batches.values()), holdout, max_iter, tol, n_iter_no_change, seed)
+        else:
+            fit.failed = fit.done = True
     return fits
 
 

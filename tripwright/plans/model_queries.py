@@ -345,20 +345,14 @@ def sgd_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four comparison models at their optimum, for checking the hand-written solvers.
+    """The four comparison models at their optimum, all fitted by Spark ML's own solvers.
 
-    Lasso and elastic net come from Spark ML's own solver (OWL-QN), an
-    independent check of the coordinate descent; ridge and the SGD objective
-    are quadratic, so their optimum is the closed-form solution of the normal
-    equations.
+    Nothing here comes from the solvers they are compared with.
     """
     from tripwright.operators.reference_models import reference_fits
     ws = _ws(spark, data_dir)
-    tr = ws.split_stats("train")
-    lib = reference_fits(ws.rows("train"))
-    models = {"ridge_ref": L.fit_ridge(tr, 1.0), "lasso_ref": lib["lasso_ref"],
-              "elastic_net_ref": lib["elastic_net_ref"], "sgd_ref": L.ridge_equivalent_of_sgd(tr, 1e-4)}
-    rows = [(name, *r) for name, m in models.items() for r in L.coefficient_rows(m, ws.names)]
+    rows = [(name, *r) for name, m in reference_fits(ws.rows("train")).items()
+            for r in L.coefficient_rows(m, ws.names)]
     return spark.createDataFrame(rows, "model string, feature string, position int, coefficient double")
 
 

@@ -28,7 +28,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version folders under ``root`` whose write committed all three splits."""
+    """Version folders under ``root`` that still hold the rows recorded when they were written."""
     fs, jvm = _fs(spark, root)
     rp = jvm.org.apache.hadoop.fs.Path(root)
     if not fs.exists(rp):
@@ -36,15 +36,26 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     out = []
     for st in fs.listStatus(rp):
         v = st.getPath()
-        if not st.isDirectory() or not v.getName().startswith("v-"):
+        counts = jvm.org.apache.hadoop.fs.Path(rp, v.getName().replace("v-", "rows-", 1))
+        if not v.getName().startswith("v-") or not fs.exists(jvm.org.apache.hadoop.fs.Path(counts, "_SUCCESS")):
             continue
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))
-        parts = all(fs.exists(jvm.org.apache.hadoop.fs.Path(v, f"split={s}")) for s in FR.SPLITS)
-        if done and parts:
+        recorded = {r["split"]: r["rows"] for r in spark.read.parquet(counts.toString()).collect() if r["rows"]}
+        if split_rows(spark, v.toString()) == recorded:
             out.append((st.getModificationTime(), v.toString()))
     return [p for _, p in sorted(out)]
 
 
+def read_splits(spark: SparkSession, version: str) -> DataFrame:
+    """A saved version; its schema is given, as a version may have no rows."""
+    frame = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(f"{version}/schema").schema)
+    return spark.read.schema(frame).parquet(f"{version}/data")
+
+
+def split_rows(spark: SparkSession, version: str) -> dict:
+    """Rows of each split that has any."""
+    return {r["split"]: r["count"] for r in read_splits(spark, version).groupBy("split").count().collect()}
+
+
 def materialize(spark: SparkSession, root: str, frame: Callable[[], DataFrame], n: int = 50000,
                 seed: int = 42) -> DataFrame:
     """Saved splits under ``root``: reused when complete, else built and saved."""
@@ -53,9 +64,14 @@ def materialize(spark: SparkSession, root: str, frame: Callable[[], DataFrame],
         sample = FR.sample_per_period(frame(), n, seed)
         out = FR.dedup_splits(FR.split_by_year(sample))
         target = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-        out.write.partitionBy("split").mode("errorifexists").parquet(target)
-        versions = complete_versions(spark, root)
-    return spark.read.parquet(versions[-1]).select("split", *S.FRAME_NAMES)
+        out.limit(0).write.parquet(f"{target}/schema")
+        out.write.partitionBy("split").parquet(f"{target}/data")
+        found = split_rows(spark, target)
+        counts = [(split, found.get(split, 0)) for split in FR.SPLITS]
+        # Written last: without it the version doesn't count.
+        spark.createDataFrame(counts, "split string, rows long").write.parquet(target.replace("/v-", "/rows-"))
+        versions = [target]
+    return read_splits(spark, versions[-1]).select("split", *S.FRAME_NAMES)
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, n: int = 50000, seed: int = 42) -> DataFrame:

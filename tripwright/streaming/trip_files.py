@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripwright.operators.conform import aligned_trips, conform_trips
+from tripwright.operators.conform import PERIOD_PATTERN, aligned_trips, conform_trips
 from tripwright.operators.enrich import enrich_zones
 from tripwright.operators.quality import filter_valid_trips
 from tripwright.plans import rebuild as B
@@ -34,7 +34,16 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema, max_files: int
     df = reader.parquet(landing_dir)
     if "source_file" not in [f.name for f in schema.fields]:
         df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return df
+    return df.withColumn("_delivery", F.struct("_metadata.file_modification_time", "_metadata.file_path"))
+
+
+def newest_deliveries(batch: DataFrame) -> DataFrame:
+    """The rows of the newest file of each period, where a period arrives more than once in a batch."""
+    period = F.regexp_extract("source_file", PERIOD_PATTERN, 0)
+    newest = batch.groupBy(period.alias("_period")).agg(F.max("_delivery").alias("_newest"))
+    # A row for each monthly file.
+    return (batch.join(F.broadcast(newest), (period == F.col("_period")) & (F.col("_delivery") == F.col("_newest")))
+            .select(*batch.columns))
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -54,7 +63,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, schema, service: str, t
     untouched.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        W.replace_partitions(spark, conform_trips(batch, service, run_id, ingested_at_utc), table)
+        W.replace_partitions(spark, conform_trips(newest_deliveries(batch), service, run_id, ingested_at_utc), table)
 
     writer = (landing_stream(spark, landing_dir, schema, max_files).writeStream
               .foreachBatch(load).option("checkpointLocation", checkpoint_dir))
@@ -71,7 +80,7 @@ def obt_stream(spark: SparkSession, landing_dir: str, schema, service: str, tabl
     rows; a period whose rows now all fail the rules is emptied.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        raw = conform_trips(batch, service, run_id, ingested_at_utc).persist()
+        raw = conform_trips(newest_deliveries(batch), service, run_id, ingested_at_utc).persist()
         try:
             periods = raw.select("source_year", "source_month").dropna().distinct().collect()
             scope = {(service, r.source_year, r.source_month) for r in periods}
