@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,7 +166,7 @@ def sorted_runs(docs: DataFrame, parts: int) -> DataFrame:
                 owners.append(doc)
                 places.append(place)
             return pa.RecordBatch.from_pylist(
-                [{"part": part, "shared": bytes(c[0]), "lengths": bytes(c[1]), "rests": b"".join(c[2]), "ids": c[3],
+                [{"part": part, "shared": bytes(c[0]), "lengths": bytes(c[1]), "rests": zstandard.compress(b"".join(c[2])), "ids": c[3],
                   "docs": c[4], "places": c[5]} for part, c in columns.items()],
                 schema=pa.schema([("part", pa.int32()), ("shared", pa.binary()), ("lengths", pa.binary()), ("rests", pa.binary()),
                                   ("ids", pa.list_(pa.int64())), ("docs", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))]))
@@ -333,7 +334,8 @@ def merge_runs(runs: DataFrame, parts: int) -> DataFrame:
                     owners.append(docs[group[i][1]][group[i][2]])
                     values.append(start << 32 | end)
 
-            for suffix, known, run, row in merged([Run(*(row[c].as_py() for c in range(3)), i) for i, row in enumerate(held)]):
+            for suffix, known, run, row in merged([Run(row[0].as_py(), row[1].as_py(), zstandard.decompress(row[2].as_py()), i)
+                                                    for i, row in enumerate(held)]):
                 if known < GRAM and group:
                     close()
                     group.clear()
