@@ -78,8 +78,45 @@ def lists(values: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(firsts, len(values)).astype(np.int32)), pa.array(values))
 
 
+OWNED = "bucket int, docs array<long>, found array<long>"
+
+
+def owned(docs: np.ndarray, found: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Values and the document of each, in a row for each bucket of documents."""
+    numbers = docs % buckets
+    order = np.lexsort((docs, numbers))
+    names, firsts = np.unique(numbers[order], return_index=True)
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int32)), lists(docs[order], firsts), lists(found[order], firsts)],
+                                      names=["bucket", "docs", "found"])
+
+
+def by_document(rows: DataFrame, buckets: int) -> DataFrame:
+    """``doc`` and all values ``found`` for it, from rows of ``owned``."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, bucket = [], None
+
+        def documents() -> pa.RecordBatch:
+            docs, found = (np.concatenate(c) for c in zip(*held))
+            order = np.argsort(docs, kind="stable")
+            names, firsts = np.unique(docs[order], return_index=True)
+            return pa.RecordBatch.from_arrays([pa.array(names), lists(found[order], firsts)], names=["doc", "found"])
+
+        for batch in batches:
+            for i, number in enumerate(batch.column(0).to_pylist()):
+                if number != bucket and held:
+                    yield documents()
+                    held.clear()
+                bucket = number
+                held.append(tuple(batch.column(c)[i].values.to_numpy() for c in (1, 2)))
+        if held:
+            yield documents()
+
+    return (rows.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(gather, "doc long, found array<long>"))
+
+
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """``doc`` and ``keys`` of the anchors that may occur in another document too."""
+    """Rows of ``owned`` with the keys of the anchors that may occur in another document too."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, np.ndarray]] = []
         size = 0
@@ -121,10 +158,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             starts = np.flatnonzero(np.diff(low, prepend=~low[:1]))
             ends = np.append(starts[1:], len(low))
             shared = np.repeat(owners[starts] != owners[ends - 1], ends - starts)
-            owners, keys = owners[shared], low[shared].view(np.uint32).astype(np.int64) | bucket << 32
-            order = np.argsort(owners, kind="stable")
-            names, first = np.unique(owners[order], return_index=True)
-            return pa.RecordBatch.from_arrays([pa.array(names), lists(keys[order], first)], names=["doc", "keys"])
+            return owned(owners[shared], low[shared].view(np.uint32).astype(np.int64) | bucket << 32, buckets)
 
         for batch in batches:
             for i, number in enumerate(batch.column(0).to_pylist()):
@@ -138,7 +172,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
 
     packs = docs.select("doc", "bytes").mapInArrow(pack, "bucket int, docs array<long>, counts array<int>, low array<int>")
     return (packs.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(match, "doc long, keys array<long>"))
+            .mapInArrow(match, OWNED))
 
 
 RUN = "part int, shared binary, lengths binary, rests binary, ids array<long>, docs array<long>, places array<int>"
@@ -317,7 +351,7 @@ def reaches_of_many(contexts: list[bytes], least: list[int]) -> list[tuple[int,
 
 
 def merge_runs(runs: DataFrame, parts: int) -> DataFrame:
-    """``doc`` and ``spans`` (start and end as the halves of a long) that smaller ids have too."""
+    """Rows of ``owned`` with the spans (start and end as the halves of a long) that smaller ids have too."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, part = [], None
 
@@ -342,10 +376,7 @@ def merge_runs(runs: DataFrame, parts: int) -> DataFrame:
                 group.append((suffix, run, row))
             if group:
                 close()
-            owners, values = np.array(owners, np.int64), np.array(values, np.int64)
-            order = np.argsort(owners, kind="stable")
-            names, first = np.unique(owners[order], return_index=True)
-            return pa.RecordBatch.from_arrays([pa.array(names), lists(values[order], first)], names=["doc", "spans"])
+            return owned(np.array(owners, np.int64), np.array(values, np.int64), parts)
 
         for batch in batches:
             for i, number in enumerate(batch.column(0).to_pylist()):
@@ -357,7 +388,7 @@ def merge_runs(runs: DataFrame, parts: int) -> DataFrame:
         if held:
             yield spans()
 
-    return runs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(merge, "doc long, spans array<long>")
+    return runs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(merge, OWNED)
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -372,13 +403,10 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("own_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"),
                        F.xxhash64(F.col(id_col), text).alias("doc"), text.cast("binary").alias("bytes"))
-    keys = stored(shared_anchors(rows, parts), "anchors")
-    names = stored(keys.select("doc").distinct(), "sharing")
-    sharing = rows.join(broadcast_if_small(names), "doc")
-    keys = keys.groupBy("doc").agg(F.flatten(F.collect_list("keys")).alias("keys"))
-    sharing = stored(sharing.join(keys, "doc"), "sharing")
-    spans = merge_runs(sorted_runs(sharing, parts), parts)
-    spans = spans.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    keys = stored(by_document(shared_anchors(rows, parts), parts).withColumnRenamed("found", "keys"), "anchors")
+    names = keys.select("doc")
+    sharing = stored(rows.join(broadcast_if_small(names), "doc").join(keys, "doc"), "sharing")
+    spans = by_document(merge_runs(sorted_runs(sharing, parts), parts), parts).withColumnRenamed("found", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
