@@ -18,7 +18,6 @@ from tripwright.sources.tables import read_trips, read_zones
 __all__ = ["aligned", "conformed_trips", "obt", "read_trips", "valid", "zones"]
 
 INGESTED_AT_UTC = "2025-11-01T10:00:00+00:00"
-BUILD_RUN_ID = "raw_20251101_100000"
 OBT_CREATED_AT = dt.datetime(2025, 11, 1, 12, 0, 0)
 
 
@@ -26,11 +25,10 @@ def ingest_run_id(service: str) -> str:
     return f"raw_{service}_20251101_100000"
 
 
-def conformed_trips(spark: SparkSession, data_dir: str, service: str,
-                    run_id: str | None = None) -> DataFrame:
+def conformed_trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     """A service's rows in the raw table's columns, as an ingest would load them."""
     return conform_trips(read_trips(spark, data_dir, service), service,
-                         run_id or ingest_run_id(service), INGESTED_AT_UTC)
+                         ingest_run_id(service), INGESTED_AT_UTC)
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +37,8 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both services under the wide table's common names, every row."""
-    return aligned_trips(conformed_trips(spark, data_dir, "yellow", BUILD_RUN_ID),
-                         conformed_trips(spark, data_dir, "green", BUILD_RUN_ID))
+    return aligned_trips(conformed_trips(spark, data_dir, "yellow"),
+                         conformed_trips(spark, data_dir, "green"))
 
 
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +48,6 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def obt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table built from the input tables, in memory (not written)."""
-    return build_obt(conformed_trips(spark, data_dir, "yellow", BUILD_RUN_ID),
-                     conformed_trips(spark, data_dir, "green", BUILD_RUN_ID),
+    return build_obt(conformed_trips(spark, data_dir, "yellow"),
+                     conformed_trips(spark, data_dir, "green"),
                      zones(spark, data_dir), OBT_CREATED_AT)

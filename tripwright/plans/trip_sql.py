@@ -87,7 +87,7 @@ SELECT
   CASE WHEN {DURATION_MIN_SQL} > 0 THEN COALESCE(trip_distance, 0.0) / ({DURATION_MIN_SQL} / 60.0)
        ELSE 0.0 END AS avg_speed_mph,
   CASE WHEN fare_amount > 0 THEN tip_amount / fare_amount * 100.0 ELSE 0.0 END AS tip_pct,
-  'raw_20251101_100000' AS run_id, TIMESTAMP '2025-11-01 10:00:00' AS ingested_at_utc,
+  'raw_' || v.service_type || '_20251101_100000' AS run_id, TIMESTAMP '2025-11-01 10:00:00' AS ingested_at_utc,
   v.service_type AS source_service, source_year, source_month,
   TIMESTAMP '2025-11-01 12:00:00' AS obt_created_at
 FROM ({VALID_TRIPS_SQL}) v
