@@ -69,3 +69,12 @@ def test_components_of_a_long_chain(spark):
     for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect():
         found[r.component].add(r.node)
     assert found == {0: set(range(1, 41)), 100: {101, 105}}
+
+
+def test_threshold_is_a_parameter(spark):
+    """Made-up texts of 104 words with two of them changed in one: 90 of 110 shingles are shared."""
+    words = [f"w{i}" for i in range(104)]
+    changed = [f"x{i}" if i in (30, 60) else word for i, word in enumerate(words)]
+    docs = docs_of(spark, [" ".join(words), " ".join(changed)])
+    assert near_dedup.near_duplicates(docs).filter("kept").count() == 2
+    assert near_dedup.near_duplicates(docs, percent=80).filter("kept").count() == 1

@@ -5,7 +5,7 @@ of selected minwise tokens. Documents that agree on a path's first token share a
 a node with many documents branches by the next token. Within the last nodes all
 documents are compared: first by 256 bits of their tokens, then on the full sets.
 Two sets with a similarity of 0.85 miss each other in all trees with a probability
-below 0.0002, even where every node branches three times.
+below 0.0002, even where every node branches three times; two of 0.8 below 0.002.
 
 Documents with equal sets are one class, and once documents are known to be connected
 they aren't compared again, so a group of many copies costs its size and not its square.
@@ -14,6 +14,7 @@ they aren't compared again, so a group of many copies costs its size and not its
 from __future__ import annotations
 
 import functools
+import math
 import re
 from collections.abc import Iterator
 
@@ -35,8 +36,6 @@ HASHES = 128
 NODE_LIMIT = 300
 #: Classes of a node that are compared with each other or with another such block in a task.
 BLOCK = 500
-#: Of 256 token bits, sets with a similarity of 0.85 differ in 19 on average, with a deviation of 5.
-MAX_DIFFERENT_BITS = 45
 
 SPACE = re.compile("[ \t-\r]")
 RANDOM = np.random.default_rng(11)
@@ -124,14 +123,20 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, ends)
 
 
-def alike(a: str, b: str) -> Column:
+def most_different_bits(percent: int) -> int:
+    """Token bits in which sets just similar enough differ: the average and five deviations."""
+    apart = 1 - percent / 100
+    return math.ceil(HASHES * apart + 5 * math.sqrt(HASHES * apart * (1.5 - apart)))
+
+
+def alike(a: str, b: str, percent: int) -> Column:
     """Whether sizes and token bits allow two sets to be similar."""
     different = sum((F.bit_count(F.col(f"{a}.b{i}").bitwiseXOR(F.col(f"{b}.b{i}"))) for i in range(4)), F.lit(0))
     small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (100 * small >= PERCENT * large) & (different <= MAX_DIFFERENT_BITS)
+    return (100 * small >= percent * large) & (different <= most_different_bits(percent))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +146,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     last = a, shingle_set(text_a.as_py())
                 other = shingle_set(text_b.as_py())
                 common = len(np.intersect1d(last[1], other, assume_unique=True))
-                keep.append(100 * common >= PERCENT * (len(last[1]) + len(other) - common))
+                keep.append(100 * common >= percent * (len(last[1]) + len(other) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     first = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
@@ -150,7 +155,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def link_classes(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def link_classes(nodes: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of every class that is linked with a smaller one."""
     members = stored(nodes.select("class").distinct().join(classes.select("class", "id", "text_key"), "class")
                      .withColumnsRenamed({"id": "its_id", "text_key": "its_key"}), "members")
@@ -161,9 +166,9 @@ def link_classes(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     leaders = nodes.groupBy("node").agg(F.min(F.struct("class", "n", "b0", "b1", "b2", "b3")).alias("leader"))
     pairs = (nodes.alias("x").join(leaders, "node")
              .select(F.struct("x.class", "x.n", "x.b0", "x.b1", "x.b2", "x.b3").alias("x"), "leader")
-             .filter((F.col("x.class") != F.col("leader.class")) & alike("x", "leader"))
+             .filter((F.col("x.class") != F.col("leader.class")) & alike("x", "leader", percent))
              .groupBy(F.col("x.class").alias("b")).agg(F.min("leader.class").alias("a")))
-    links = stored(confirmed(stored(pairs, "pairs"), texts), "links")
+    links = stored(confirmed(stored(pairs, "pairs"), texts, percent), "links")
     found = connected_components(links)
 
     # Then those that still have a likely partner outside their group.
@@ -173,13 +178,13 @@ def link_classes(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     mixed = placed.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
     placed = stored(placed.join(mixed.select("node"), "node"), "placed")
     open_ends = placed.alias("x").join(
-        placed.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.group") != F.col("y.group")) & alike("x", "y"),
+        placed.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.group") != F.col("y.group")) & alike("x", "y", percent),
         "left_semi")
-    more = compare_nodes(stored(open_ends.select("node", "class", "group"), "open"), texts)
+    more = compare_nodes(stored(open_ends.select("node", "class", "group"), "open"), texts, percent)
     return connected_components(links.select("a", "b").union(more))
 
 
-def compare_nodes(members: DataFrame, texts: DataFrame) -> DataFrame:
+def compare_nodes(members: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (``a``, ``b``) that connect the groups within each node of ``members``, found on full sets.
 
     A node of more than BLOCK members is cut into blocks, and every two blocks meet in a task
@@ -195,7 +200,7 @@ def compare_nodes(members: DataFrame, texts: DataFrame) -> DataFrame:
         meeting, rows = None, []
 
         def links() -> pa.RecordBatch:
-            pairs = np.array(connecting_pairs(rows), np.int64).reshape(-1, 2)
+            pairs = np.array(connecting_pairs(rows, percent), np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
         for batch in batches:
@@ -210,7 +215,7 @@ def compare_nodes(members: DataFrame, texts: DataFrame) -> DataFrame:
             .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long"))
 
 
-def connecting_pairs(rows: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int]]:
+def connecting_pairs(rows: list[tuple[int, int, np.ndarray]], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Similar pairs of (class, group, set) rows that together join all groups that links join."""
     if len(rows) < 2:
         return []
@@ -225,18 +230,18 @@ def connecting_pairs(rows: list[tuple[int, int, np.ndarray]]) -> list[tuple[int,
         own = np.zeros(len(distinct), bool)
         own[codes[ends[i] - sizes[i]:ends[i]]] = True
         common = np.add.reduceat(own[codes], ends - sizes, dtype=np.int64)
-        for j in np.flatnonzero(100 * common >= PERCENT * (sizes + sizes[i] - common)).tolist():
+        for j in np.flatnonzero(100 * common >= percent * (sizes + sizes[i] - common)).tolist():
             if groups[j] != groups[i]:
                 pairs.append((number, rows[j][0]))
                 groups[groups == groups[j]] = groups[i]
     return pairs
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row for each input row: ``id_col``, ``text_key``, ``n_shingles``, ``component_id``, ``kept``.
 
     Words are lower-cased in A-Z; a text of one to four words is one shingle. Texts are
-    linked if their sets have a Jaccard similarity of 0.85 or more, and ``component_id``
+    linked if their sets have a Jaccard similarity of ``percent`` hundredths or more, and ``component_id``
     is the smallest id reachable over links. A null text, or one without words, is linked
     with nothing. ``kept`` marks the rows whose id is their component's. Null ids are never
     the smallest while another is there; rows that repeat an id are compared by their own texts.
@@ -249,7 +254,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         *[F.first(c).alias(c) for c in ("tokens", "b0", "b1", "b2", "b3")])
     classes = stored(classes.select(F.monotonically_increasing_id().alias("class"), "k1", "k2", "n", "smallest", "first.id",
                                     "first.text_key", "tokens", "b0", "b1", "b2", "b3"), "classes")
-    found = link_classes(tree_nodes(classes), classes, docs)
+    found = link_classes(tree_nodes(classes), classes, docs, percent)
     grouped = (classes.join(found, classes["class"] == found["node"], "left")
                .select("k1", "k2", "n", "smallest", F.coalesce("component", "class").alias("component")))
     smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
@@ -260,9 +265,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` without those linked to a smaller id, unchanged."""
-    found = near_duplicates(docs, id_col, text_col).filter("not kept")
+    found = near_duplicates(docs, id_col, text_col, percent).filter("not kept")
     found = stored(found.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct(), "dropped")
     same = (docs[id_col].eqNullSafe(F.col("_id"))
             & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == F.col("_key")))
