@@ -175,7 +175,16 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             .mapInArrow(match, OWNED))
 
 
-RUN = "part int, shared binary, lengths binary, rests binary, ids array<long>, docs array<long>, places array<int>"
+RUN = "part int, shared binary, lengths binary, rests binary, ids binary, docs binary, places binary"
+
+
+def squeezed(numbers: list[int]) -> bytes:
+    """Compressed numbers, byte by byte: their upper bytes are mostly alike."""
+    return zstandard.compress(np.array(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unsqueezed(data: bytes) -> list[int]:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.int64).ravel().tolist()
 
 
 def sorted_runs(docs: DataFrame, parts: int) -> DataFrame:
@@ -200,10 +209,9 @@ def sorted_runs(docs: DataFrame, parts: int) -> DataFrame:
                 owners.append(doc)
                 places.append(place)
             return pa.RecordBatch.from_pylist(
-                [{"part": part, "shared": bytes(c[0]), "lengths": bytes(c[1]), "rests": zstandard.compress(b"".join(c[2])), "ids": c[3],
-                  "docs": c[4], "places": c[5]} for part, c in columns.items()],
-                schema=pa.schema([("part", pa.int32()), ("shared", pa.binary()), ("lengths", pa.binary()), ("rests", pa.binary()),
-                                  ("ids", pa.list_(pa.int64())), ("docs", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))]))
+                [{"part": part, "shared": bytes(c[0]), "lengths": bytes(c[1]), "rests": zstandard.compress(b"".join(c[2])),
+                  "ids": squeezed(c[3]), "docs": squeezed(c[4]), "places": squeezed(c[5])} for part, c in columns.items()],
+                schema=pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in ("shared", "lengths", "rests", "ids", "docs", "places"))]))
 
         for batch in batches:
             for number, doc, text, keys in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
@@ -220,7 +228,7 @@ def sorted_runs(docs: DataFrame, parts: int) -> DataFrame:
         if rows:
             yield front_coded()
 
-    return docs.select("id", "doc", "bytes", "keys").mapInArrow(runs, RUN)
+    return docs.select("id", "row", "bytes", "keys").mapInArrow(runs, RUN)
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -356,7 +364,7 @@ def merge_runs(runs: DataFrame, parts: int) -> DataFrame:
         held, part = [], None
 
         def spans() -> pa.RecordBatch:
-            ids, docs, places = ([row[c].values.to_pylist() for row in held] for c in (3, 4, 5))
+            ids, docs, places = ([unsqueezed(row[c].as_py()) for row in held] for c in (3, 4, 5))
             owners, values, group = [], [], []
 
             def close() -> None:
@@ -405,8 +413,10 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                        F.xxhash64(F.col(id_col), text).alias("doc"), text.cast("binary").alias("bytes"))
     keys = stored(by_document(shared_anchors(rows, parts), parts).withColumnRenamed("found", "keys"), "anchors")
     names = keys.select("doc")
-    sharing = stored(rows.join(broadcast_if_small(names), "doc").join(keys, "doc"), "sharing")
-    spans = by_document(merge_runs(sorted_runs(sharing, parts), parts), parts).withColumnRenamed("found", "spans")
+    sharing = rows.join(broadcast_if_small(names), "doc").join(keys, "doc")
+    # Row numbers are dense, so they take less room beside each suffix than hashes.
+    sharing = stored(sharing.select(F.monotonically_increasing_id().alias("row"), "own_id", "id", "bytes", "keys"), "sharing")
+    spans = by_document(merge_runs(sorted_runs(sharing, parts), parts), parts).withColumnsRenamed({"doc": "row", "found": "spans"})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -429,7 +439,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 names=["own_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     kind = rows.schema["own_id"].dataType.simpleString()
-    shortened = sharing.join(spans, "doc", "left").select("own_id", "bytes", "spans").mapInArrow(
+    shortened = sharing.join(spans, "row", "left").select("own_id", "bytes", "spans").mapInArrow(
         cut, f"own_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     whole = rows.join(broadcast_if_small(names), "doc", "left_anti").select(
         "own_id", F.octet_length("bytes").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
