@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tripwright.llm.common import broadcast_if_small, read_corpus, stored, with_document_key
 from tripwright.llm.components import connected_components
-from tripwright.llm.word_memo import WordMemo, slices
+from tripwright.llm.word_memo import slices
 
 WORDS = 5
 #: Least similarity in hundredths.
@@ -43,16 +43,11 @@ FACTORS = RANDOM.integers(0, 2**32, HASHES, np.uint32) | np.uint32(1)
 SHIFTS = RANDOM.integers(0, 2**32, HASHES, np.uint32)
 
 
-@functools.cache
-def word_hashes() -> WordMemo:
-    import xxhash
-
-    return WordMemo(lambda words: [xxhash.xxh3_64_intdigest(word) for word in words])
-
-
 def shingle_set(text: str) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of a whole text."""
-    parts = [np.fromiter(word_hashes()(words), np.uint64, len(words))
+    from xxhash import xxh3_64_intdigest
+
+    parts = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
              for part in slices(text, SPACE) if (words := part.encode().lower().split())]
     if not parts:
         return np.empty(0, np.uint64)
@@ -62,7 +57,9 @@ def shingle_set(text: str) -> np.ndarray:
     for i in range(min(len(words), WORDS)):
         result = (result ^ (result >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
     result = (result ^ (result >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(result ^ (result >> np.uint64(32)))
+    result ^= result >> np.uint64(32)
+    result.sort()
+    return result[np.append(True, result[1:] != result[:-1])]  # several times faster than np.unique
 
 
 def minwise(shingles: np.ndarray) -> np.ndarray:
