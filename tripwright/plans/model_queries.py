@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripwright import schemas as S
+from tripwright.operators import drift as D
 from tripwright.operators import features as FE
 from tripwright.operators import frame as FR
 from tripwright.operators import linear as L
@@ -585,3 +586,8 @@ c AS (""" + "\nUNION ALL\n".join(
     f"END AS corr FROM t" for c in S.NUMERIC_FEATURES) + """)
 SELECT col AS "column", corr, CAST(ROW_NUMBER() OVER (ORDER BY corr DESC NULLS LAST, col) AS INTEGER) AS rank FROM c
 """)
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's target and features have moved from the training year."""
+    return D.monthly_drift(M.frame(spark, data_dir))
