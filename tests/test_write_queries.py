@@ -2,7 +2,11 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import duck_views
+from tripwright.plans import ingest as I
+from tripwright.plans import inputs
+from tripwright.plans import rebuild as B
 from tripwright.plans import write_queries as WQ
+from tripwright.session import new_run_dir
 
 CASES = [
     (WQ.ingest_zones, WQ.INGEST_ZONES_SQL),
@@ -20,3 +24,22 @@ CASES = [
 def test_write_jobs_match_reference_sql(spark, sf_mid, job, sql):
     expected = duck_views(sf_mid).execute(sql).df()
     assert_same(job(spark, sf_mid), expected)
+
+
+def test_loading_again_replaces_the_same_rows(spark, sf_small):
+    table = I.raw_table(spark, "green", new_run_dir(spark, "raw_green"))
+    trips = inputs.read_trips(spark, sf_small, "green")
+    first = I.ingest_trips(spark, trips, "green", table, "first", "2025-01-01T00:00:00+00:00").collect()
+    again = I.ingest_trips(spark, trips, "green", table, "again", "2025-01-02T00:00:00+00:00").collect()
+    assert all(r.rows_deleted == 0 for r in first)
+    assert all(r.rows_deleted == r.rows_written == r.rows_read for r in again)
+    assert spark.table(table).count() == trips.count()
+    assert [r.run_id for r in spark.table(table).select("run_id").distinct().collect()] == ["again"]
+
+
+def test_dropping_absent_periods_changes_nothing(spark, sf_small):
+    table, _ = WQ._full_table(spark, sf_small)
+    B.drop_periods(spark, table, WQ.DROPPED_PERIODS)
+    left = spark.table(table).count()
+    B.drop_periods(spark, table, WQ.DROPPED_PERIODS)
+    assert spark.table(table).count() == left > 0
