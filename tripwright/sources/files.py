@@ -21,6 +21,11 @@ def read_zone_file(spark: SparkSession, path: str, fmt: str = "csv") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+#: Parts of Spark's messages that tell of a file that can be skipped.
+SKIPPED_ERRORS = {"PATH_NOT_FOUND": "missing", "CANNOT_READ_FILE_FOOTER": "unreadable",
+                  "is not a Parquet file": "unreadable", "UNABLE_TO_INFER_SCHEMA": "unreadable"}
+
+
 def scan_monthly_files(spark: SparkSession, paths: Sequence[str]):
     """Read monthly Parquet files grouped by schema.
 
@@ -34,8 +39,10 @@ def scan_monthly_files(spark: SparkSession, paths: Sequence[str]):
     for path in paths:
         try:
             schema = spark.read.parquet(path).schema
-        except Exception as exc:  # the file is absent or its footer unreadable
-            reason = "missing" if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) else "unreadable"
+        except Exception as exc:
+            reason = next((reason for sign, reason in SKIPPED_ERRORS.items() if sign in str(exc)), None)
+            if reason is None:  # such as a storage outage, which must not pass for a bad file
+                raise
             skipped.append((path, reason))
             continue
         key = schema.json()
