@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of
 from tripwright.llm.language_id import identify_languages, learn_languages
-from tripwright.llm.quality import learn_quality, score_quality
+from tripwright.llm.quality import learn_quality, score_quality, size_differences
 
 SYLLABLES = {"aa": "ka to mi ré so ną".split(), "bb": "sch ung eß tz ber auf".split(), "cc": "the ing wh ou nd ea".split()}
 
@@ -47,3 +47,16 @@ def test_quality_of_unseen_texts(spark, size):
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in odd)
     none = learn_quality(docs, known.filter("quality = 1"))
     assert 0 <= score_quality(docs, none).first().score <= 1
+
+
+def test_quality_does_not_depend_on_length(spark):
+    rng = random.Random(4)
+    good = [words(rng, "cc", 100) for _ in range(400)]
+    bad = [words(rng, "cc", 100).upper().replace(" ", "!! ") for _ in range(400)]
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(400)], "doc_id long, quality int")
+    model = learn_quality(docs_of(spark, good[:200] + bad[:200]), labels)
+    texts = [" ".join(texts[200:]) for texts in (good, bad)]
+    start = size_differences([text[:8000] for text in texts], model.good, model.bad)
+    whole = size_differences(texts, model.good, model.bad)
+    assert start[0] > 0 > start[1]
+    assert all(abs(whole) > 0.7 * abs(start)), (start, whole)

@@ -19,6 +19,8 @@ from tripwright.llm.common import read_corpus, with_fields
 
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
+#: Bytes that are compressed at once.
+PIECE_BYTES = 8_000
 #: Labelled documents of each class that are read, at most: half for the dictionary, half to calibrate.
 TRAINING_DOCUMENTS = 2_000
 #: Dictionaries are built from parts of this many characters.
@@ -38,14 +40,23 @@ class QualityModel:
 
 
 def size_differences(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
-    """How much smaller each text gets with the good dictionary, from -1 to 1; 0 for no text."""
+    """How much smaller each text gets with the good dictionary, from -1 to 1; 0 for no text.
+
+    Each piece is compressed by itself: further into a text its own history would
+    serve in place of the dictionary, and the difference would shrink with length.
+    """
     import zstandard
 
     def sizes(dictionary: bytes) -> np.ndarray:
         data = zstandard.ZstdCompressionDict(dictionary)
         data.precompute_compress(level=LEVEL)
         compressor = zstandard.ZstdCompressor(dict_data=data, write_checksum=False, write_dict_id=False)
-        return np.array([len(compressor.compress((text or "").encode())) for text in texts], float)
+
+        def size(text: bytes) -> int:
+            return sum(len(compressor.compress(text[start:start + PIECE_BYTES]))
+                       for start in range(0, len(text), PIECE_BYTES))
+
+        return np.array([size((text or "").encode()) for text in texts], float)
 
     with_good, with_bad = sizes(good), sizes(bad)
     return (with_bad - with_good) / np.maximum(with_bad + with_good, 1)
