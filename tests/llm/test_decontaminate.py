@@ -22,3 +22,17 @@ def test_leaks_are_found_with_changed_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
     assert find_leaks(docs_of(spark, []), benchmark).count() == 0
     assert drop_leaks(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_no_choice_of_changed_words_hides_an_item(spark):
+    rng = random.Random(5)
+    items, texts = [], []
+    for n in [7, 8, 10, 13, 15, 20] * 25:
+        items.append([f"i{len(items)}w{i}" for i in range(n)])
+        changed = rng.sample(range(n), n * 2 // 5)
+        texts.append(" ".join("new" if i in changed else w for i, w in enumerate(items[-1])))
+    items.append([f"third{i}" for i in range(30)])
+    texts.append(" ".join(w if i % 3 else "new" for i, w in enumerate(items[-1])))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs_of(spark, texts), benchmark).collect()}
+    assert found == {(i, i) for i in range(len(items))}

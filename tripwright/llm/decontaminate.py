@@ -1,7 +1,7 @@
 """Benchmark passages inside training documents, found by spaced seeds.
 
-A seed hashes five of seven neighbouring words and ignores the others, so a changed
-word hides a passage from some seeds only. Each hit names a document, a benchmark
+A seed hashes four of up to eight neighbouring words and ignores the others, so a
+changed word hides a passage from some seeds only. Each hit names a document, a benchmark
 item and how they line up; there the words are compared one by one.
 """
 
@@ -12,26 +12,31 @@ from pyspark.sql import functions as F
 
 from tripwright.llm.common import broadcast_if_small, read_corpus, stored, with_document_key
 
-#: Word positions that each mask reads.
-MASKS = ((0, 1, 3, 5, 6), (0, 1, 2, 5, 6))
-SPAN = 7
+#: Word positions that each mask reads. Together they hit nearly every item of seven or more
+#: words of which ``MIN_OVERLAP`` are in place, whichever words are changed.
+MASKS = ((0, 1, 2, 4), (0, 3, 4, 5), (0, 2, 5, 6), (0, 1, 3, 6), (0, 1, 5, 7),
+         (0, 1, 6, 7), (0, 2, 3, 7), (0, 4, 6, 7), (0, 1, 4, 7),
+         (0, 4, 5, 7), (0, 3, 5, 7), (0, 1, 3, 7), (0, 1, 4, 5), (0, 1, 2, 3))
+#: Items of fewer words match nothing.
+MIN_WORDS = 7
 #: Share of an item's words that a document must hold, in place.
 MIN_OVERLAP = 0.6
 
 
 def words_of(text: str) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda word: word != "")
+    return F.array_remove(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), "")
 
 
 def seeds(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys``, ``pos``, ``seed`` for every mask at every position of ``words``."""
-    words = F.col("words")
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - SPAN), lambda i: F.struct(
-        i.alias("pos"), F.array(*[F.xxhash64(F.lit(n), *[words[i + p] for p in mask])
-                                  for n, mask in enumerate(MASKS)]).alias("seeds")))
-    return (rows.filter(F.size(words) >= SPAN).select(*keys, F.inline(hashes))
-            .select(*keys, "pos", F.explode("seeds").alias("seed")))
+    """``keys``, ``pos``, ``seed`` for every mask at every position of ``words`` where it fits."""
+    hashes, pos = F.col("hashes"), F.col("pos")
+    found = [F.when(pos + mask[-1] < F.size(hashes), F.xxhash64(F.lit(n), *[F.get(hashes, pos + p) for p in mask]))
+             for n, mask in enumerate(MASKS)]
+    # The outer form keeps Spark from splitting each text once more to see whether it has words.
+    return (rows.select(*keys, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+            .select(*keys, "hashes", F.explode_outer(F.sequence(F.lit(0), F.size("hashes"))).alias("pos"))
+            .select(*keys, "pos", F.explode(F.array(*found)).alias("seed")).filter("seed IS NOT NULL"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP,
@@ -45,7 +50,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_O
     or empty texts, match nothing. Repeated rows count once.
     """
     items = stored(benchmark.select(F.col(item_col).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
-                   .select("item", words_of("text").alias("words")).distinct(), "items")
+                   .select("item", words_of("text").alias("words")).filter(F.size("words") >= MIN_WORDS).distinct(), "items")
     keyed = with_document_key(docs, id_col, text_col)
     item_seeds = seeds(items, ["item"]).select("item", F.col("pos").alias("item_pos"), "seed").distinct()
     hits = (seeds(keyed.select("id", "text_key", words_of("text").alias("words")), ["id", "text_key"])
