@@ -36,3 +36,13 @@ def test_no_choice_of_changed_words_hides_an_item(spark):
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(docs_of(spark, texts), benchmark).collect()}
     assert found == {(i, i) for i in range(len(items))}
+
+
+def test_long_quotes_from_longer_items_are_found(spark):
+    item = [f"w{i}" for i in range(59)]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    changed = [w if i % 4 else "new" for i, w in enumerate(item)]
+    quotes = [item[20:50], item[:13], changed[21:36], item[30:42], changed[21:32]]
+    docs = docs_of(spark, [" ".join(["before", *quote, "after"]) for quote in quotes])
+    assert {r.doc_id: r.matched_words for r in find_leaks(docs, benchmark).collect()} == {0: 30, 1: 13, 2: 12}
+    assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == [3, 4]

@@ -21,6 +21,8 @@ MASKS = ((0, 1, 2, 4), (0, 3, 4, 5), (0, 2, 5, 6), (0, 1, 3, 6), (0, 1, 5, 7),
 MIN_WORDS = 7
 #: Share of an item's words that a document must hold, in place.
 MIN_OVERLAP = 0.6
+#: A quote of so many words counts whatever share of the item it is.
+MIN_RUN = 13
 
 
 def words_of(text: str) -> Column:
@@ -39,10 +41,21 @@ def seeds(rows: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, "pos", F.explode(F.array(*found)).alias("seed")).filter("seed IS NOT NULL"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP,
+def holds_run(places: Column, min_run: int, min_overlap: float) -> Column:
+    """Whether ``min_run`` or more neighbouring places, the first and last included, are in sorted ``places`` to that share."""
+    numbered = F.transform(places, lambda place, i: F.struct(place.alias("place"), i.alias("i")))
+    return F.exists(numbered, lambda a: F.exists(numbered, lambda b: (
+        (b["place"] - a["place"] + 1 >= min_run)
+        & (b["i"] - a["i"] + 1 >= min_overlap * (b["place"] - a["place"] + 1)))))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP, min_run: int = MIN_RUN,
                id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Documents that hold a benchmark item, with at least ``min_overlap`` of its words in place.
+    """Documents that hold a benchmark item or a long quote from one.
+
+    At least ``min_overlap`` of the item's words are in place, or of those in some run of
+    ``min_run`` words or more.
 
     Returns ``id_col``, ``text_key`` (the text's 64-bit hash, for rows that share an id),
     ``item_col``, ``item_words``, ``matched_words`` and ``first_word``, a row for each pair.
@@ -68,16 +81,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_O
     matches = lined_up.select("id", "text_key", "item", F.size("item_words").alias("n_words"),
                               equal.alias("equal"), F.greatest("shift", F.lit(0)).alias("first_word"))
     pairs = matches.groupBy("id", "text_key", "item", "n_words").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("equal")))).alias("matched_words"),
-        F.min("first_word").alias("first_word"))
-    return (pairs.filter(F.col("matched_words") >= min_overlap * F.col("n_words"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("equal")))).alias("places"),
+        F.min("first_word").alias("first_word")).withColumn("matched_words", F.size("places"))
+    return (pairs.filter((F.col("matched_words") >= min_overlap * F.col("n_words"))
+                         | holds_run(F.col("places"), min_run, min_overlap))
             .select(F.col("id").alias(id_col), "text_key", F.col("item").alias(item_col),
                     F.col("n_words").alias("item_words"), "matched_words", "first_word"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, unchanged."""
+    """The rows of ``docs`` that hold no benchmark item or long quote from one, unchanged."""
     leaks = find_leaks(docs, benchmark, id_col=id_col, text_col=text_col, **options)
     leaks = stored(leaks.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct(), "leaks")
     same = (docs[id_col].eqNullSafe(F.col("_id"))
