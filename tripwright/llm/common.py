@@ -54,9 +54,14 @@ def with_fields(schema: StructType, **fields: str) -> StructType:
 BROADCAST_ROWS = 1_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether a stored table has few rows; no more of them are read than it takes to tell."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of narrow rows for a broadcast join when it has few rows.
 
     Beyond the bound the join shuffles, and adaptive execution splits its hot keys.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
