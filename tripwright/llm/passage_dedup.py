@@ -177,7 +177,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     gram = min(GRAM, window)
     docs = with_document_key(docs, id_col, text_col)
     found = find_stretches(docs, window, gram, chunk_words)
-    seeds = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Stored, so that the join with a very common seed can be split.
+    seeds = stored(found.groupBy("anchor").count().filter("count > 1").select("anchor"), "seeds")
     seeded = stored(found.join(seeds, "anchor", "left_semi"), "seeded")
 
     place = F.struct("id", "text_key", "start", "size")
