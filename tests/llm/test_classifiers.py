@@ -1,11 +1,15 @@
 """Held-out accuracy of language and quality models on made-up text."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of
-from tripwright.llm.language_id import identify_languages, learn_languages
+from tripwright.llm import language_id
+from tripwright.llm.language_id import identify_languages, learn_languages, profiles, sampled
 from tripwright.llm.quality import learn_quality, score_quality, size_differences
 
 SYLLABLES = {"aa": "ka to mi ré so ną".split(), "bb": "sch ung eß tz ber auf".split(), "cc": "the ing wh ou nd ea".split()}
@@ -32,6 +36,43 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs_of(spark, ["abc", None]), {}).collect()} == {"und"}
 
 
+def chinese(count, length):
+    rng = random.Random(4)
+    return ["".join(map(chr, rng.choices(range(0x4E00, 0x9FFF), k=length))) for _ in range(count)]
+
+
+def test_profiles_add_up_the_runs_of_each_text(monkeypatch):
+    texts = ["", "a b", "naïve café", *chinese(5, 30), "x" * 50, "12 !"]
+    expected = []
+    for text in texts:
+        seen = [0, 0, *language_id.symbols(text).tolist(), 0, 0]
+        expected.append(sum((language_id.FIRST[a] * language_id.SECOND[b] * language_id.LETTERS[c] for a, b, c in zip(seen, seen[1:], seen[2:]) if b),
+                            np.zeros(language_id.DIMENSIONS)))
+    for cells in (1, 50, 10**6):
+        monkeypatch.setattr(language_id, "CELLS", cells)
+        assert (profiles(texts) == np.array(expected)).all()
+
+
+def test_profiles_of_many_different_letters_take_bounded_memory():
+    texts = chinese(1000, 1000)
+    tracemalloc.start()
+    profiles(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+
+
+def test_samples_of_a_tiny_share_are_not_empty(spark):
+    rows = spark.range(20_000_000).filter(sampled(F.col("id").cast("string"), F.lit(1e-6)))
+    assert 5 <= rows.count() <= 45
+
+
+def test_rare_languages_are_learned(spark):
+    texts = [words(random.Random(i), "aa", 9) for i in range(600)] + ["schung ausberufen"] * 3
+    labelled = spark.createDataFrame([(t, "aa" if i < 600 else "bb") for i, t in enumerate(texts)], "text string, lang string")
+    assert list(learn_languages(labelled, max_documents=50)) == ["aa", "bb"]
+
+
 @pytest.mark.parametrize("size", [400])
 def test_quality_of_unseen_texts(spark, size):
     rng = random.Random(2)

@@ -5,6 +5,7 @@ import sentencepiece
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of
 from tripwright.llm import word_memo
 from tripwright.llm.token_counts import SAFE_SPACE, count_pieces, count_tokens, piece_counter
+from tripwright.llm.word_memo import WordMemo
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -35,3 +36,13 @@ def test_memo_stays_bounded():
     assert list(memo(["a", "bb", "a"])) == [1, 2, 1]
     assert list(memo(["ccc", "dddd", "a"])) == [3, 4, 1]
     assert len(memo.known) <= 3
+
+
+def test_memo_stays_within_its_size():
+    calls = []
+    memo = WordMemo(lambda words: calls.append(len(words)) or [len(word) for word in words], limit=100_000)
+    text = [f"w{i}" for i in range(2000)] + ["long" * 1000]
+    for start in (0, 500, 0):
+        assert list(memo(text[start:])) == [len(word) for word in text[start:]]
+        assert memo.size <= 100_000 + 2001 * 300 and "long" * 1000 not in memo.known
+    assert list(memo(["w7", "w7"])) == [2, 2]

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.common import read_corpus, with_fields
@@ -22,8 +22,10 @@ DIMENSIONS = 1024
 SYMBOLS = 128
 #: Characters that are encoded at once.
 SLICE_CHARS = 1_000_000
-#: Labelled documents that the profiles are learned from, about.
-TRAINING_DOCUMENTS = 20_000
+#: Cells of a table of texts by runs, and runs that are bound at once.
+CELLS, BOUND_RUNS = 2_000_000, 4096
+#: Labelled documents of each language that its profile is learned from, about.
+TRAINING_DOCUMENTS = 5_000
 UNDETERMINED = "und"
 
 LETTERS = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
@@ -41,6 +43,32 @@ def symbols(text: str) -> np.ndarray:
     return table[points]
 
 
+def bundle_runs(runs: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row for each text: the sum of the vectors of its runs, which end at ``ends`` among all ``runs``.
+
+    Texts of so many different runs that their counts would fill a large table are halved until
+    they don't, so memory stays bounded in any script.
+    """
+    distinct = np.flatnonzero(np.bincount(runs, minlength=1)) if len(runs) else runs
+    if len(ends) > 1 and len(ends) * len(distinct) > CELLS:
+        half = len(ends) // 2
+        cut = ends[half - 1]
+        return np.concatenate([bundle_runs(runs[:cut], ends[:half]), bundle_runs(runs[cut:], ends[half:] - cut)])
+    result = np.zeros((len(ends), DIMENSIONS), np.float32)
+    if not len(runs):
+        return result
+    places = np.zeros(int(distinct[-1]) + 1, np.int32)
+    places[distinct] = np.arange(len(distinct))
+    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    counts = np.bincount(owner * len(distinct) + places[runs], minlength=len(ends) * len(distinct))
+    counts = counts.astype(np.float32).reshape(len(ends), -1)
+    for start in range(0, len(distinct), BOUND_RUNS):
+        part = distinct[start:start + BOUND_RUNS]
+        bound = FIRST[part // SYMBOLS**2] * SECOND[part // SYMBOLS % SYMBOLS] * LETTERS[part % SYMBOLS]
+        result += counts[:, start:start + BOUND_RUNS] @ bound.astype(np.float32)
+    return result
+
+
 def profiles(texts: list[str]) -> np.ndarray:
     """A row for each text: the bundle of its runs of three letters, all zero without letters."""
     result = np.zeros((len(texts), DIMENSIONS), np.float32)
@@ -50,19 +78,10 @@ def profiles(texts: list[str]) -> np.ndarray:
     def add() -> None:
         # Two spaces part the texts; a run counts if its middle is a letter.
         seen = symbols("".join(f"  {part}  " for _, part in batch))
-        owner = np.repeat(np.arange(len(batch)), [len(part) + 4 for _, part in batch])[1:-1]
         inner = seen[1:-1] > 0
         runs = ((seen[:-2] * SYMBOLS + seen[1:-1]) * SYMBOLS + seen[2:])[inner]
-        distinct = np.flatnonzero(np.bincount(runs, minlength=1))
-        if not len(runs):
-            return
-        places = np.zeros(int(distinct[-1]) + 1, np.int64)
-        places[distinct] = np.arange(len(distinct))
-        counts = np.bincount(owner[inner] * len(distinct) + places[runs],
-                             minlength=len(batch) * len(distinct)).reshape(len(batch), -1)
-        bound = (FIRST[distinct // SYMBOLS**2] * SECOND[distinct // SYMBOLS % SYMBOLS]
-                 * LETTERS[distinct % SYMBOLS])
-        np.add.at(result, [i for i, _ in batch], counts.astype(np.float32) @ bound.astype(np.float32))
+        last = np.cumsum([len(part) + 4 for _, part in batch]) - 3
+        np.add.at(result, [i for i, _ in batch], bundle_runs(runs, np.cumsum(inner)[last]))
 
     for i, text in enumerate(texts):
         text = text.lower()
@@ -83,16 +102,21 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(lengths == 0, 1, lengths)
 
 
+def sampled(text: Column, share: Column) -> Column:
+    """Whether a text belongs to a random ``share`` of all texts, however small that is."""
+    return F.xxhash64(text, F.lit(1)).cast("double") / 2.0**64 + 0.5 < share
+
+
 def learn_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS,
                     text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
-    """Profiles of the languages of a sample of about ``max_documents`` labelled rows.
+    """Profiles of all labelled languages, each from a sample of about ``max_documents`` of its rows.
 
     Tasks bundle their own rows; only a vector for each language reaches the driver.
     Rows without text or language are left out.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, max_documents / max(1, labelled.filter(F.col(lang_col).isNotNull()).count()))
-    rows = rows.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(1_000_000 * share))
+    shares = rows.groupBy("lang").agg((F.lit(float(max_documents)) / F.count("*")).alias("share"))
+    rows = rows.join(shares, "lang").filter(sampled(F.col("text"), F.col("share"))).select("text", "lang")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
