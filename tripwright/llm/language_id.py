@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm.common import read_corpus, with_fields
+from tripwright.llm.common import broadcast_if_small, read_corpus, stored, with_fields
 
 DIMENSIONS = 1024
 #: Letter vectors: 0 for what is no letter, 26 for a-z, the others shared by all other letters.
@@ -116,7 +116,7 @@ def learn_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     shares = rows.groupBy("lang").agg((F.lit(float(max_documents)) / F.count("*")).alias("share"))
-    rows = rows.join(shares, "lang").filter(sampled(F.col("text"), F.col("share"))).select("text", "lang")
+    rows = rows.join(broadcast_if_small(stored(shares, "languages")), "lang").filter(sampled(F.col("text"), F.col("share"))).select("text", "lang")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
