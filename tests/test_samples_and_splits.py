@@ -3,10 +3,13 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripwright import schemas as S
 from tripwright.operators import frame as FR
+from tripwright.plans import inputs
+from tripwright.plans import rebuild as B
 from tripwright.plans import splits_store as ST
 from tripwright.plans import modelling as M
 
@@ -43,7 +46,60 @@ def test_saved_splits_are_reused_until_rows_are_lost(spark, sf_small, tmp_path):
     assert {r["split"] for r in first} == {"train", "validation"}
     again = ST.materialize(spark, root, frame, 50).groupBy("split").count().collect()
     assert sorted(first) == sorted(again) and len(built) == 1
-    for path in glob.glob(f"{root}/v-*/data/split=train/*.parquet")[:1]:
+    for path in glob.glob(f"{root}/*/v-*/data/split=train/*.parquet")[:1]:
         os.rename(path, tmp_path / "lost")
     assert sorted(ST.materialize(spark, root, frame, 50).groupBy("split").count().collect()) == sorted(first)
     assert len(built) == 2
+
+
+@pytest.fixture(scope="module")
+def wide(spark, sf_small, tmp_path_factory):
+    table = B.obt_table(spark, str(tmp_path_factory.mktemp("wide") / "obt"))
+    B.rebuild_full(spark, table, inputs.conformed_trips(spark, sf_small, "yellow"), inputs.conformed_trips(spark, sf_small, "green"),
+                   inputs.zones(spark, sf_small), obt_created_at=inputs.OBT_CREATED_AT)
+    return table
+
+
+def test_training_reads_only_the_months_and_columns_it_needs(spark, wide):
+    plan = ST.stored_frame(spark, wide, quick=True).agg(F.sum("total_amount"))._jdf.queryExecution().executedPlan().toString()
+    read = plan[plan.index("ReadSchema"):]
+    assert "tip_amount" not in read and "pu_zone" not in read and "total_amount" in read
+    assert "partition_month" in plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
+    assert ST.stored_frame(spark, wide, quick=True).select("month").distinct().collect() == [(1,)]
+
+
+def test_training_from_a_stored_table(spark, wide, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(M, "SGD_SEARCH_EPOCHS", 20)
+    found = {r.split: r for r in ST.train_from_table(spark, wide, str(tmp_path / "s")).collect()}
+    splits = M.splits(spark, sf_small)
+    frame = {r.year: r["count"] for r in M.frame(spark, sf_small).groupBy("year").count().collect()}
+    saved = {r.split: r["count"] for r in splits.groupBy("split").count().collect()}
+    mean = splits.where("split = 'train'").agg(F.avg("total_amount")).first()[0]
+    for year, split in FR.SPLIT_YEARS.items():
+        row = found[split]
+        assert (row.frame_rows, row.sampled_rows, row.saved_rows) == (frame[year], frame[year], saved[split])
+        error = splits.where(F.col("split") == split).agg(F.sqrt(F.avg((F.col("total_amount") - mean) ** 2))).first()[0]
+        assert row.baseline_rmse == pytest.approx(error) and row.model_rmse < 0.7 * error
+    ws = M.workspace_from_splits(spark, splits)
+    choice = M.select_best(ws)
+    assert found["test"].model == choice["model"]
+
+
+def test_quick_mode_takes_one_month_and_saves_apart(spark, wide, tmp_path, monkeypatch):
+    monkeypatch.setattr(M, "SGD_SEARCH_EPOCHS", 5)
+    root = str(tmp_path / "s")
+    quick = ST.train_from_table(spark, wide, root, 30, quick=True).collect()
+    assert [r.sampled_rows for r in quick] == [min(30, r.frame_rows) for r in quick]
+    assert all(r.model and not r.model.endswith("_cv") and r.model_rmse > 0 for r in quick)
+    monkeypatch.setattr(FR, "sample_per_period", None)   # saved splits need no new sample
+    again = ST.train_from_table(spark, wide, root, 30, quick=True).collect()
+    assert [r[:5] for r in again] == [r[:5] for r in quick]
+    for other in ({"rows_per_month": 31}, {"rows_per_month": 30, "seed": 1}):
+        with pytest.raises(TypeError):
+            ST.train_from_table(spark, wide, root, quick=True, **other)
+
+
+def test_training_without_rows(spark, tmp_path):
+    table = B.obt_table(spark, str(tmp_path / "obt"))
+    found = ST.train_from_table(spark, table, str(tmp_path / "s")).collect()
+    assert [tuple(r) for r in found] == [(split, 0, 0, 0, None, None, None) for split in FR.SPLITS]

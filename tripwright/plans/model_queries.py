@@ -13,6 +13,7 @@ from tripwright.operators import frame as FR
 from tripwright.operators import linear as L
 from tripwright.operators import profile as P
 from tripwright.operators import sgd as G
+from tripwright.operators.walk_forward import backtest
 from tripwright.plans import modelling as M
 from tripwright.plans.trip_sql import with_obt
 
@@ -591,3 +592,8 @@ SELECT col AS "column", corr, CAST(ROW_NUMBER() OVER (ORDER BY corr DESC NULLS L
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's target and features have moved from the training year."""
     return D.monthly_drift(M.frame(spark, data_dir))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of a model retrained each month on all earlier ones, beside that of a model left as it is."""
+    return backtest(M.splits(spark, data_dir))

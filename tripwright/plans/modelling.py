@@ -209,10 +209,14 @@ def _fit_family(stats: L.Stats, family: str, g: dict) -> L.LinearModel:
 
 
 def cv_search(ws: Workspace) -> list[dict]:
-    """Three-fold search over all four grids; each family's winner refitted on train."""
+    """Three-fold search over all four grids; each family's winner refitted on train.
+
+    Folds without rows are left out; with fewer than two there is nothing to compare, and no winner.
+    """
     if "cv" in ws.cache:
         return ws.cache["cv"]
-    folds = sorted(FOLD_MONTHS)
+    folds = [k for k in sorted(FOLD_MONTHS) if ("train", k) in ws.stats]
+    folds = folds if len(folds) > 1 else []
     tr = ws.split_stats("train")
     grids = {"ridge": [{"alpha": a} for a in RIDGE_GRID], "lasso": [{"alpha": a} for a in LASSO_GRID],
              "elastic_net": [{"alpha": a, "l1_ratio": r} for a, r in ELASTIC_NET_GRID],
@@ -221,7 +225,9 @@ def cv_search(ws: Workspace) -> list[dict]:
     winners = {}
     for family, grid in grids.items():
         cv = []
-        if family == "sgd":
+        if not folds:
+            cv = [None] * len(grid)
+        elif family == "sgd":
             fits = [G.SgdFit(g["learning_rate"], g["alpha"], frozenset(f for f in folds if f != k))
                     for g in grid for k in folds]
             G.fit_sgd_many(ws.rows("train"), fits, S.FRAME_NAMES + ["split"], max_iter=SGD_SEARCH_EPOCHS,
@@ -231,7 +237,7 @@ def cv_search(ws: Workspace) -> list[dict]:
                 for ki, k in enumerate(folds):
                     f = fits[gi * len(folds) + ki]
                     held = ws.fold_stats(k)
-                    if f.failed or held is None or held.n == 0:
+                    if f.failed:
                         errs.append(None)
                         continue
                     errs.append(math.sqrt(held.sse(f.best_w, f.best_b) / held.n))

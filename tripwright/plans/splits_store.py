@@ -9,6 +9,7 @@ are ever overwritten or removed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -19,6 +20,7 @@ from tripwright.operators import frame as FR
 from tripwright.operators import linear as L
 from tripwright.operators import profile as P
 from tripwright.plans import modelling as M
+from tripwright.sources import warehouse as W
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,13 +59,14 @@ def split_rows(spark: SparkSession, version: str) -> dict:
 
 
 def materialize(spark: SparkSession, root: str, frame: Callable[[], DataFrame], n: int = 50000,
-                seed: int = 42) -> DataFrame:
-    """Saved splits under ``root``: reused when complete, else built and saved."""
+                seed: int = 42, quick: bool = False) -> DataFrame:
+    """Saved splits under ``root``: reused when complete and drawn with the same parameters, else built and saved."""
+    root = f"{root.rstrip('/')}/rows={n}-seed={seed}-{'january' if quick else 'all'}"
     versions = complete_versions(spark, root)
     if not versions:
-        sample = FR.sample_per_period(frame(), n, seed)
+        sample = FR.sample_per_period(frame(), n, seed, quick)
         out = FR.dedup_splits(FR.split_by_year(sample))
-        target = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+        target = f"{root}/v-{uuid.uuid4().hex[:12]}"
         out.limit(0).write.parquet(f"{target}/schema")
         out.write.partitionBy("split").parquet(f"{target}/data")
         found = split_rows(spark, target)
@@ -74,6 +77,54 @@ def materialize(spark: SparkSession, root: str, frame: Callable[[], DataFrame],
     return read_splits(spark, versions[-1]).select("split", *S.FRAME_NAMES)
 
 
+def stored_frame(spark: SparkSession, table: str, quick: bool = False) -> DataFrame:
+    """The modelling frame of a stored wide table; only the months and columns it needs are read.
+
+    ``quick`` takes only January of each year.
+    """
+    periods = [(year, month) for year in FR.SPLIT_YEARS for month in ([1] if quick else range(1, 13))]
+    return FR.select_training_rows(W.scan_table(spark, table, None, periods, "partition_year", "partition_month"))
+
+
+def table_version(spark: SparkSession, table: str) -> str:
+    """A name for what a stored table holds now; every write gives it new files."""
+    files = "\n".join(sorted(spark.table(table).inputFiles()))
+    return hashlib.sha256(f"{table}\n{files}".encode()).hexdigest()[:16]
+
+
+TRAINING_SCHEMA = ("split string, frame_rows bigint, sampled_rows bigint, saved_rows bigint, model string, "
+                   "baseline_rmse double, model_rmse double")
+
+
+def train_from_table(spark: SparkSession, table: str, root: str, rows_per_month: int = 50000, quick: bool = False,
+                     seed: int = 42) -> DataFrame:
+    """Sample, split, tune, compare, select, refit and test in one run over a stored wide table.
+
+    The splits are saved under ``root`` and reused as long as the table and the parameters
+    stay the same. Returns a row for each split: the frame's rows in the months taken, how many
+    were sampled and saved, and the errors of the train mean and of the selected model (on test, of
+    its refit on train and validation). Without train or validation rows no model is selected.
+    """
+    months = stored_frame(spark, table, quick).groupBy("year", "month").count().collect()
+    saved = materialize(spark, f"{root.rstrip('/')}/{table_version(spark, table)}", lambda: stored_frame(spark, table, quick),
+                        rows_per_month, seed, quick)
+    counts = {r["split"]: r["count"] for r in saved.groupBy("split").count().collect()}
+    name, errors = None, {}
+    if counts.get("train"):
+        ws = M.workspace_from_splits(spark, saved)
+        models = {"baseline": M.baseline_model(ws)}
+        if counts.get("validation"):
+            choice = M.select_best(ws)
+            name, models["model"], models["refit"] = choice["model"], choice["fitted"], M.refit(ws, choice)
+        errors = {(r["split"], r["model"]): r["rmse"] for r in L.metrics(ws.fm, models, ["split"]).collect()}
+    rows = []
+    for year, split in FR.SPLIT_YEARS.items():
+        frame_rows = [r["count"] for r in months if r["year"] == year]
+        rows.append((split, sum(frame_rows), sum(min(rows_per_month, n) for n in frame_rows), counts.get(split, 0), name,
+                     errors.get((split, "baseline")), errors.get((split, "refit" if split == "test" else "model"))))
+    return spark.createDataFrame(rows, TRAINING_SCHEMA)
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str, n: int = 50000, seed: int = 42) -> DataFrame:
     """Frame, sample, split, deduplicate, save, profile, encode, tune, compare,
     select, refit and test in one run.

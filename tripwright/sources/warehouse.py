@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tripwright.session import session_conf
 
@@ -59,22 +59,23 @@ def table_columns(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Write ``df`` into ``name``, replacing only the partitions it has rows for.
+def replace_partitions(spark: SparkSession, df: DataFrame, name: str) -> set[tuple]:
+    """Write ``df`` into ``name``, replacing only the partitions it has rows for; returns those.
 
-    The overwrite mode is set on the frame's own session: a streaming
-    micro-batch runs in a session cloned from the caller's.
+    Rows are gathered by partition first, so a month becomes a few files of even
+    size instead of one from each task; large months are split. The overwrite
+    mode is set on the frame's own session: a streaming micro-batch runs in a
+    session cloned from the caller's.
     """
     cols = table_columns(spark, name)
+    parts = partition_columns(spark, name)
+    # The write itself reports which partitions received rows, so they aren't computed twice.
+    seen = Observation(f"written {name}")
+    gathered = df.select(*cols).hint("rebalance", *parts).observe(seen, F.collect_set(F.struct(*parts)).alias("parts"))
     with session_conf(df.sparkSession, {OVERWRITE_MODE: "dynamic"}):
-        df.select(*cols).write.insertInto(name, overwrite=True)
-    _refresh(spark, df, name)
-
-
-def append_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Append ``df`` to ``name``; partitions are created as rows arrive."""
-    df.select(*table_columns(spark, name)).write.insertInto(name, overwrite=False)
+        gathered.write.insertInto(name, overwrite=True)
     _refresh(spark, df, name)
+    return {tuple(part) for part in seen.get["parts"]}
 
 
 def _literal(v) -> str:
