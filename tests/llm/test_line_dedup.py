@@ -1,3 +1,5 @@
+import time
+
 from tests.llm.corpus import by_id, docs_of
 from tripwright.llm.line_dedup import remove_repeated_lines
 
@@ -31,3 +33,18 @@ def test_odd_rows(spark):
     found = sorted(((r.doc_id, r.text, r.id) for r in remove_repeated_lines(docs).collect()), key=str)
     assert found == sorted([(1, None, "x0"), (2, "", "x1"), (2, "", "x2"), (3, "", "x3"), (None, same, "x4")], key=str)
     assert remove_repeated_lines(docs_of(spark, [])).count() == 0
+
+
+def test_texts_of_many_lines(spark):
+    lines = [f"line {i % 150_000}" for i in range(200_000)]
+    began = time.monotonic()
+    found = by_id(remove_repeated_lines(docs_of(spark, ["\n".join(lines), "x\ny"])))
+    assert time.monotonic() - began < 30
+    assert (found[0].n_lines, found[0].n_removed, found[0].text) == (200_000, 50_000, "\n".join(lines[:150_000]))
+
+
+def test_clashing_names(spark):
+    docs = docs_of(spark, ["a\nb\nc", "a\nb\nc"]).withColumnsRenamed({"id": "n_lines", "name": "lines"})
+    found = remove_repeated_lines(docs)
+    assert found.columns == ["doc_id", "text", "lines", "n_lines", "n_removed"]
+    assert sorted((r.text, r.n_lines, r.n_removed) for r in found.collect()) == [("", 3, 3), ("a\nb\nc", 3, 0)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.common import read_corpus, with_document_key
@@ -10,8 +10,9 @@ from tripwright.llm.common import read_corpus, with_document_key
 WINDOW = 3
 
 
-def lines_of(text: str) -> Column:
-    return F.split(text, "\n")
+def with_lines(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """``rows`` with the lines of ``text``, split once: other ways, Spark splits the text again for each line it reads."""
+    return rows.select("*", F.explode_outer(F.array(F.split(text, "\n"))).alias(name))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         F.xxhash64(lines[i], lines[i + 1], lines[i + 2]).alias("h1"),
         F.xxhash64(F.lit(1), lines[i + 2], lines[i + 1], lines[i]).alias("h2"),
         (F.trim(F.concat(lines[i], lines[i + 1], lines[i + 2])) == "").alias("blank")))
-    found = (docs.select("id", "text_key", lines_of("text").alias("lines"))
+    found = (with_lines(docs, "text", "lines").select("id", "text_key", "lines")
              .filter(F.size("lines") >= WINDOW)
              .select("id", "text_key", F.inline(windows)).filter("not blank").drop("blank"))
     place = F.struct("id", "text_key", "start")
@@ -54,7 +55,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         starts, docs[id_col].eqNullSafe(F.col("_id"))
         & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == F.col("_key")), "left")
     covered = F.array_distinct(F.flatten(F.transform("_starts", lambda s: F.sequence(s, s + WINDOW - 1))))
-    lines = lines_of(text_col)
+    joined = with_lines(joined, text_col, "_lines")
+    lines = F.col("_lines")
     rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
     cleaned = F.array_join(F.transform(rest, lambda i: lines[i]), "\n")
     result = joined.withColumns({
