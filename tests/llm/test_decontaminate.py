@@ -46,3 +46,30 @@ def test_long_quotes_from_longer_items_are_found(spark):
     docs = docs_of(spark, [" ".join(["before", *quote, "after"]) for quote in quotes])
     assert {r.doc_id: r.matched_words for r in find_leaks(docs, benchmark).collect()} == {0: 30, 1: 13, 2: 12}
     assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == [3, 4]
+
+
+def test_scattered_words_are_no_passage(spark):
+    rng = random.Random(8)
+    item = [f"w{i}" for i in range(20)]
+    filler = lambda n: [f"f{rng.randrange(9000)}" for _ in range(n)]
+    cut = [w for i in range(0, 20, 5) for w in item[i:i + 5] + filler(300)]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    docs = docs_of(spark, [" ".join(cut), " ".join(cut + item), " ".join(filler(30) + item[:8] + filler(4) + item[8:])])
+    found = {r.doc_id: (r.matched_words, r.first_word) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {1: (20, 1220), 2: (20, 30)}
+
+
+def test_exact_copies_match_a_search_at_every_place(spark):
+    rng = random.Random(9)
+    draw = lambda n: [rng.choice("abcdefghijklmnop") + rng.choice("xyz") for _ in range(n)]
+    items = [draw(rng.randrange(7, 14)) for _ in range(40)]
+    texts = []
+    for _ in range(120):
+        item = rng.choice(items)
+        start = rng.randrange(len(item))
+        texts.append(draw(rng.randrange(30)) + item[start * rng.randrange(2):] + draw(rng.randrange(30)))
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+                if any(sum(map(str.__eq__, item, text[at:])) >= 0.6 * len(item) for at in range(len(text)))}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs_of(spark, [" ".join(t) for t in texts]), benchmark).collect()}
+    assert expected <= found and len(found) <= len(expected) + 3

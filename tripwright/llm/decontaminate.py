@@ -7,7 +7,7 @@ item and how they line up; there the words are compared one by one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwright.llm.common import broadcast_if_small, read_corpus, stored, with_document_key
@@ -21,6 +21,8 @@ MASKS = ((0, 1, 2, 4), (0, 3, 4, 5), (0, 2, 5, 6), (0, 1, 3, 6), (0, 1, 5, 7),
 MIN_WORDS = 7
 #: Share of an item's words that a document must hold, in place.
 MIN_OVERLAP = 0.6
+#: Words that may be put in or left out at once within a passage.
+MAX_GAP = 10
 #: A quote of so many words counts whatever share of the item it is.
 MIN_RUN = 13
 
@@ -54,8 +56,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_O
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item or a long quote from one.
 
-    At least ``min_overlap`` of the item's words are in place, or of those in some run of
-    ``min_run`` words or more.
+    In one passage, at least ``min_overlap`` of the item's words are in place, or of those in
+    some run of ``min_run`` words or more. The fullest passage is reported.
 
     Returns ``id_col``, ``text_key`` (the text's 64-bit hash, for rows that share an id),
     ``item_col``, ``item_words``, ``matched_words`` and ``first_word``, a row for each pair.
@@ -69,22 +71,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_O
     hits = (seeds(keyed.select("id", "text_key", words_of("text").alias("words")), ["id", "text_key"])
             .join(broadcast_if_small(stored(item_seeds, "seeds")), "seed")
             .select("id", "text_key", "item", (F.col("pos") - F.col("item_pos")).alias("shift")).distinct())
+    # Words put in or left out change the shift a little; far apart, they are other passages.
+    in_order = Window.partitionBy("id", "text_key", "item").orderBy("shift")
+    hits = (hits.withColumn("jump", F.coalesce(F.col("shift") - F.lag("shift").over(in_order) > MAX_GAP, F.lit(False)).cast("int"))
+            .withColumn("passage", F.sum("jump").over(in_order)).drop("jump"))
     hits = broadcast_if_small(stored(hits, "hits"))
     found = hits.withColumnsRenamed({"id": "hit_id", "text_key": "hit_key"})
     pairs = keyed.join(found, keyed["id"].eqNullSafe(found["hit_id"]) & (F.col("text_key") == F.col("hit_key")))
     item_words = items.select(F.col("item").alias("its_item"), F.col("words").alias("item_words"))
-    lined_up = (pairs.select("id", "text_key", "item", "shift", words_of("text").alias("words"))
+    lined_up = (pairs.select("id", "text_key", "item", "passage", "shift", words_of("text").alias("words"))
                 .join(broadcast_if_small(item_words, 100_000), F.col("item").eqNullSafe(F.col("its_item"))))
-    # Matched places of all shifts are united: words put in or left out only change the shift.
+    # Matched places of neighbouring shifts are united.
     equal = F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda j: (
         F.col("item_words")[j] == F.get("words", F.col("shift") + j)))
-    matches = lined_up.select("id", "text_key", "item", F.size("item_words").alias("n_words"),
+    matches = lined_up.select("id", "text_key", "item", "passage", F.size("item_words").alias("n_words"),
                               equal.alias("equal"), F.greatest("shift", F.lit(0)).alias("first_word"))
-    pairs = matches.groupBy("id", "text_key", "item", "n_words").agg(
+    pairs = matches.groupBy("id", "text_key", "item", "passage", "n_words").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("equal")))).alias("places"),
         F.min("first_word").alias("first_word")).withColumn("matched_words", F.size("places"))
-    return (pairs.filter((F.col("matched_words") >= min_overlap * F.col("n_words"))
+    found = pairs.filter((F.col("matched_words") >= min_overlap * F.col("n_words"))
                          | holds_run(F.col("places"), min_run, min_overlap))
+    best = F.max(F.struct("matched_words", -F.col("first_word"))).alias("best")
+    return (found.groupBy("id", "text_key", "item", "n_words").agg(best)
+            .select("id", "text_key", "item", "n_words", "best.matched_words", (-F.col("best.col2")).alias("first_word"))
             .select(F.col("id").alias(id_col), "text_key", F.col("item").alias(item_col),
                     F.col("n_words").alias("item_words"), "matched_words", "first_word"))
 
