@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of
 from tripwright.llm import language_id
-from tripwright.llm.language_id import identify_languages, learn_languages, profiles, sampled
+from tripwright.llm.common import sampled
+from tripwright.llm.language_id import identify_languages, learn_languages, profiles
 from tripwright.llm.quality import learn_quality, score_quality, size_differences
 
 SYLLABLES = {"aa": "ka to mi ré so ną".split(), "bb": "sch ung eß tz ber auf".split(), "cc": "the ing wh ou nd ea".split()}

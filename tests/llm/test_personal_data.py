@@ -3,9 +3,10 @@
 import hashlib
 import random
 import re
+import time
 
 from tests.llm.corpus import by_id, docs_of
-from tripwright.llm.personal_data import KINDS, base_spans, find_personal_data, learn_field
+from tripwright.llm.personal_data import KINDS, Field, added_spans, base_spans, find_personal_data, learn_field
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -51,3 +52,11 @@ def test_other_forms_of_a_known_number_are_added(spark):
         base = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in brute(text or ""))
         assert found[i].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
     assert find_personal_data(docs_of(spark, []), learn_field(docs_of(spark, []))).count() == 0
+
+
+def test_long_words_take_no_longer_than_others():
+    text = "mail kim.lee7@example.com " + "ab1" * 400_000 + " kim.lee7 " + "x_" * 200_000
+    spans = base_spans(text)
+    began = time.monotonic()
+    assert len(added_spans(text, spans, Field({}))) == 1
+    assert time.monotonic() - began < 1

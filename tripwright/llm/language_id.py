@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm.common import broadcast_if_small, read_corpus, stored, with_fields
+from tripwright.llm.common import broadcast_if_small, read_corpus, sampled, stored, with_fields
 
 DIMENSIONS = 1024
 #: Letter vectors: 0 for what is no letter, 26 for a-z, the others shared by all other letters.
@@ -102,11 +102,6 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(lengths == 0, 1, lengths)
 
 
-def sampled(text: Column, share: Column) -> Column:
-    """Whether a text belongs to a random ``share`` of all texts, however small that is."""
-    return F.xxhash64(text, F.lit(1)).cast("double") / 2.0**64 + 0.5 < share
-
-
 def learn_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS,
                     text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """Profiles of all labelled languages, each from a sample of about ``max_documents`` of its rows.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm.common import read_corpus
+from tripwright.llm.common import read_corpus, sampled
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
@@ -29,8 +29,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Anything that may be a number or the name part of an address in another form.
-MENTION = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}|[A-Za-z][A-Za-z0-9]*[._][A-Za-z0-9._]*[A-Za-z0-9]")
+#: Anything that may be a number or the name part of an address in another form. Words are tried at their beginning only.
+MENTION = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}|(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9]*+[._][A-Za-z0-9._]*[A-Za-z0-9]")
 
 #: Labelled mentions are learned from about so many documents.
 TRAINING_DOCUMENTS = 20_000
@@ -184,9 +184,8 @@ def pass_messages(unary: np.ndarray, edges: list[tuple[int, int, np.ndarray]]) -
 
 def learn_field(docs: DataFrame, text_col: str = "text", max_documents: int = TRAINING_DOCUMENTS) -> Field:
     """Fit the field on the pattern matches of about ``max_documents`` documents, taken by a hash."""
-    share = min(1.0, max_documents / max(1, docs.count()))
-    rows = docs.select(F.col(text_col).alias("text")).filter(
-        F.col("text").isNotNull() & (F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1_000_000)) < int(1_000_000 * share)))
+    share = F.lit(min(1.0, max_documents / max(1, docs.count())))
+    rows = docs.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull() & sampled(F.col("text"), share))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
