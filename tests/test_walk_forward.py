@@ -1,41 +1,17 @@
 """Monthly retraining, against models that NumPy fits anew for each month."""
 
-import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tripwright import schemas as S
+from tests.numpy_models import design, ridge, rmse
 from tripwright.operators.walk_forward import backtest
 from tripwright.plans import model_queries as MQ
 from tripwright.plans import modelling as M
 
 
-def design(train, rows):
-    """Features of ``rows`` with everything fitted on ``train``, written out column by column."""
-    x = {}
-    for c in S.NUMERIC_FEATURES:
-        std = train[c].std(ddof=0)
-        x[c] = (rows[c] - train[c].mean()) / (std if std > 0 else 1.0)
-    texts = {c: (train[c].map(lambda v: v if isinstance(v, str) else "Unknown" if pd.isna(v) else str(int(v))),
-                 rows[c].map(lambda v: v if isinstance(v, str) else "Unknown" if pd.isna(v) else str(int(v)))) for c in S.CATEGORICAL_FEATURES}
-    counts = texts["pu_zone"][0].value_counts()
-    top = sorted(counts.index, key=lambda z: (-counts[z], z.encode()))[:20]
-    texts["pu_zone"] = tuple(t.where(t.isin(top), "Other") for t in texts["pu_zone"])
-    columns = [*x.values()]
-    for known, text in texts.values():
-        columns += [(text == value).astype(float) for value in sorted(set(known))]
-    columns += [x["trip_distance"]**2, x["trip_distance"] * x["pickup_hour"], x["pickup_hour"]**2]
-    return np.column_stack(columns)
-
-
 def refitted_rmse(train, rows):
-    """Error on ``rows`` of the exact ridge minimiser for ``train``, by least squares over extra rows."""
-    x, y = design(train, train), train.total_amount.to_numpy()
-    extra = np.eye(x.shape[1])
-    x = np.vstack([np.column_stack([x, np.ones(len(x))]), np.column_stack([extra, np.zeros(len(extra))])])
-    w = np.linalg.lstsq(x, np.append(y, np.zeros(len(extra))), rcond=None)[0]
-    return np.sqrt(np.mean((rows.total_amount - design(train, rows) @ w[:-1] - w[-1])**2))
+    """Error on ``rows`` of the exact ridge minimiser for ``train``."""
+    return rmse(design(train, rows), rows.total_amount, ridge(design(train, train), train.total_amount, 1.0))
 
 
 def test_errors_equal_those_of_refitted_models(spark, sf_small):
