@@ -1,17 +1,20 @@
 """Personal data in texts: exact patterns, and a skip-chain random field that adds mentions.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers as they are usually
-written. The same number or address often returns in another form that no pattern accepts:
-a phone number without its country code, or the name part of an address alone. The field
-has a node for each such mention, edges along the text, and skip edges between mentions
-that look alike; messages passed over them carry the label of a sure mention to the others.
+written. Others are written as no pattern accepts: a phone number without its country code,
+or the name part of an address alone. The field has a node for each such mention. The words
+around it speak for a kind when they often stand beside pattern matches of that kind ("call",
+"card no."); edges along the text join neighbours, and skip edges join mentions that look
+alike, wherever they stand. Messages passed over the edges carry a label from a mention that
+a pattern or its words give away to the others of the same number or address.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +35,19 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Anything that may be a number or the name part of an address in another form. Words are tried at their beginning only.
 MENTION = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}|(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9]*+[._][A-Za-z0-9._]*[A-Za-z0-9]")
 
-#: Labelled mentions are learned from about so many documents.
+WORD = re.compile(r"[^\W\d_]{1,30}")
+DATE = re.compile(r"[12][0-9]{3}([-.])[01][0-9]\1[0-3][0-9]")
+
+#: Cue words are learned from about so many documents.
 TRAINING_DOCUMENTS = 20_000
-#: Chance that a mention which no pattern accepts is personal data, before its neighbours are seen.
-PRIOR = 0.02
+#: A cue word stands beside at least so many different numbers or addresses of a kind.
+CUE_MENTIONS = 5
+#: Cue words stand so near a mention, in characters.
+NEARBY = 30
+#: Chance that a mention which no pattern accepts is personal data, before its words and neighbours are seen.
+PRIOR = np.array([0.005] * len(KINDS) + [1 - 0.005 * len(KINDS)])
+#: Chance that two mentions that look alike are the same thing.
+SAME = 0.95
 ROUNDS = 8
 
 Span = tuple[int, int, int]
@@ -85,117 +97,146 @@ def likeness(text: str, kind: int | None = None) -> str:
     return digits[-10:] if len(digits) >= 7 and not text[0].isalpha() else text.lower()
 
 
-def shape(text: str) -> str:
-    return f"{min(len(digits_of(text)), 20)}{'@' if '@' in text else 'a' if text[0].isalpha() else ''}"
+def possible(text: str) -> np.ndarray:
+    """Which labels the form of a mention allows."""
+    allowed = np.zeros(NONE + 1)
+    allowed[NONE] = 1
+    digits = digits_of(text)
+    if text[0].isalpha():
+        allowed[0] = 1
+    elif not DATE.match(text):
+        allowed[2] = 12 <= len(digits) <= 19 and luhn(digits)
+        allowed[3] = 7 <= len(digits) <= 15
+    return allowed
+
 
+def words_around(text: str, start: int, end: int) -> set[str]:
+    """Up to three words before a mention and one after it, in lower case."""
+    before = WORD.findall(text[max(0, start - NEARBY):start].lower())
+    return {*before[-3:], *WORD.findall(text[end:end + NEARBY].lower())[:1]}
 
-def evidence(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int]]:
-    """Counts to learn from: shapes of sure mentions, neighbouring labels, labels of like mentions."""
-    seen: dict[str, int] = {}
+
+def evidence(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int]]:
+    """(key, kind, mention) for each word beside a sure mention, for the kind before it, and for the mention itself."""
     for i, (start, kind, end) in enumerate(spans):
-        yield "shape", shape(text[start:end]), kind
-        if i:
-            yield "next", str(spans[i - 1][1]), kind
-        like = likeness(text[start:end], kind)
-        if like in seen:
-            yield "skip", "", int(seen[like] == kind)
-        seen[like] = kind
+        mention = zlib.crc32(likeness(text[start:end], kind).encode())
+        keys = words_around(text, start, end) | {""} | ({str(spans[i - 1][1])} if i else set())
+        yield from ((key, kind, mention) for key in keys)
 
 
 class Field:
-    """Potentials of the random field, from counts of evidence."""
-
-    def __init__(self, counts: dict[tuple[str, str, int], int]):
-        self.shapes = defaultdict(lambda: np.ones(len(KINDS)))
-        follow = np.ones((len(KINDS), len(KINDS)))
-        agree = np.array([1.0, 999.0])
-        for (what, key, value), n in counts.items():
-            if what == "shape":
-                self.shapes[key][value] += n
-            elif what == "next":
-                follow[int(key), value] += n
-            else:
-                agree[value] += n
+    """Potentials of the random field.
+
+    ``counts`` has, for each key of ``evidence``, how many different mentions of each kind it
+    goes with, and then how often it occurs as a word; the key "" has the totals.
+    """
+
+    def __init__(self, counts: dict[str, list[int]]):
+        *mentions, words = counts.get("", [0] * (NONE + 1))
+        mentions = np.array(mentions) + 10.0
+        # How much more often a word stands beside mentions of a kind than the text's length explains.
+        self.cues = {}
+        for key, (*beside, n) in counts.items():
+            if key.isalpha():
+                usual = min(1.0, 4 * n / max(words, 1))
+                beside = np.array(beside)
+                self.cues[key] = np.where(beside >= CUE_MENTIONS, (beside + 10 * usual) / mentions / usual, 1.0)
+        follow = np.array([counts.get(str(kind), [0] * (NONE + 1))[:NONE] for kind in range(NONE)]) + 1.0
         # Neighbours say little, as what they are not is unknown: the square root flattens them.
         self.follow = np.ones((NONE + 1, NONE + 1))
-        self.follow[:NONE, :NONE] = np.sqrt(follow / follow.sum(1, keepdims=True) * len(KINDS)).clip(0.5, 2)
-        same = min(agree[1] / agree.sum(), 0.999)
-        self.skip = np.full((NONE + 1, NONE + 1), (1 - same) / NONE)
-        np.fill_diagonal(self.skip, same)
+        self.follow[:NONE, :NONE] = np.sqrt(follow * follow.sum() / follow.sum(0) / follow.sum(1, keepdims=True)).clip(0.5, 2)
+        self.skip = np.diag(SAME / PRIOR) + 1 - SAME
 
-    def unary(self, text: str) -> np.ndarray:
-        kinds = self.shapes[shape(text)] if shape(text) in self.shapes else np.ones(len(KINDS))
-        return np.append(PRIOR * kinds / kinds.sum(), 1 - PRIOR)
+    def unary(self, text: str, start: int, end: int) -> np.ndarray:
+        """What form and surrounding words say about a mention; of several cue words the strongest counts."""
+        cues = [self.cues[word] for word in words_around(text, start, end) if word in self.cues]
+        weights = PRIOR * possible(text[start:end])
+        weights[:NONE] *= np.max(cues, axis=0, initial=1.0) if cues else 1.0
+        return weights + 1e-12
 
 
-def added_spans(text: str, spans: list[Span], field: Field) -> list[Span]:
-    """Mentions that the field labels as personal data, beside the sure ones."""
-    if not spans:
-        return []
-    sure = {likeness(text[start:end], kind) for start, kind, end in spans}
-    nodes, covered = [], 0
-    free = iter(sorted(spans))
-    span = next(free)
+def mentions_beside(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """Whole numbers and names that might be personal data and overlap no sure mention."""
+    covered, ahead = 0, iter(spans)
+    span = next(ahead, None)
     for match in MENTION.finditer(text):
-        while span and span[0] < match.end():
-            nodes.append(span)
+        start, end = match.span()
+        while span and span[0] < end:
             covered = max(covered, span[2])
-            span = next(free, None)
-        if match.start() >= covered and likeness(match[0]) in sure:
-            nodes.append((match.start(), NONE, match.end()))
-    while span:
-        nodes.append(span)
-        span = next(free, None)
+            span = next(ahead, None)
+        if start >= covered and not text[start - 1:start].isalnum() and not text[end:end + 1].isalnum():
+            yield start, end
+
+
+def added_spans(text: str, spans: list[Span], field: Field) -> list[Span]:
+    """Mentions that the field labels as personal data, beside the sure ones.
+
+    A mention that neither its words nor a like mention speak for can't get a label, as
+    neighbours alone never outweigh ``PRIOR``; such mentions are left out of the field.
+    """
+    known = {likeness(text[start:end], kind) for start, kind, end in spans}
+    others = [(start, end, field.unary(text, start, end)) for start, end in mentions_beside(text, spans)] if known or field.cues else []
+    known |= {likeness(text[start:end]) for start, end, unary in others if (unary[:NONE] > 2 * PRIOR[:NONE]).any()}
+    nodes = [(start, kind, end, np.eye(NONE + 1)[kind] + 1e-12) for start, kind, end in spans]
+    nodes += [(start, NONE, end, unary) for start, end, unary in others if likeness(text[start:end]) in known]
     if len(nodes) == len(spans):
         return []
-    unary = np.array([np.eye(NONE + 1)[kind] + 1e-9 if kind < NONE else field.unary(text[start:end])
-                      for start, kind, end in nodes])
-    edges = [(i, i + 1, field.follow) for i in range(len(nodes) - 1)]
-    last: dict[str, int] = {}
-    for i, (start, kind, end) in enumerate(nodes):
+    nodes.sort(key=lambda node: node[:3])
+    along = [(i, i + 1) for i in range(len(nodes) - 1)]
+    alike, last = [], {}
+    for i, (start, kind, end, _) in enumerate(nodes):
         like = likeness(text[start:end], kind)
         if like in last:
-            edges.append((last[like], i, field.skip))
+            alike.append((last[like], i))
         last[like] = i
-    beliefs = pass_messages(unary, edges)
-    labels = beliefs.argmax(axis=1)
-    return [(start, int(labels[i]), end) for i, (start, kind, end) in enumerate(nodes)
-            if kind == NONE and labels[i] != NONE]
-
-
-def pass_messages(unary: np.ndarray, edges: list[tuple[int, int, np.ndarray]]) -> np.ndarray:
-    """Beliefs of each node after loopy sum-product message passing."""
-    to = np.array([b for _, b, _ in edges] + [a for a, _, _ in edges])
-    source = np.array([a for a, _, _ in edges] + [b for _, b, _ in edges])
-    tables = np.array([t for _, _, t in edges] + [t.T for _, _, t in edges])
-    back = np.roll(np.arange(len(to)), len(edges))
-    messages = np.zeros((len(to), unary.shape[1]))
-    for _ in range(ROUNDS):
+    labels = pass_messages(np.array([unary for *_, unary in nodes]), [(along, field.follow), (alike, field.skip)]).argmax(axis=1)
+    return [(start, int(label), end) for (start, kind, end, _), label in zip(nodes, labels) if kind == NONE and label != NONE]
+
+
+def pass_messages(unary: np.ndarray, edges: list[tuple[list[tuple[int, int]], np.ndarray]]) -> np.ndarray:
+    """Beliefs of each node after loopy sum-product message passing over groups of edges that share a table."""
+    sides = []
+    for pairs, table in edges:
+        first, second = np.array(pairs, np.int64).reshape(-1, 2).T
+        sides += [(first, second, table), (second, first, table.T)]
+    messages = [np.zeros((len(source), unary.shape[1])) for source, _, _ in sides]
+    for step in range(ROUNDS + 1):
         beliefs = np.log(unary)
-        np.add.at(beliefs, to, messages)
-        incoming = beliefs[source] - messages[back]
-        incoming = np.exp(incoming - incoming.max(axis=1, keepdims=True))
-        messages = np.log(np.einsum("ek,ekl->el", incoming, tables) + 1e-300)
-        messages -= messages.max(axis=1, keepdims=True)
-    beliefs = np.log(unary)
-    np.add.at(beliefs, to, messages)
-    return beliefs
+        for (_, to, _), message in zip(sides, messages):
+            np.add.at(beliefs, to, message)
+        if step == ROUNDS:
+            return beliefs
+        # The message that came the other way along an edge isn't sent back.
+        incoming = [beliefs[source] - messages[i ^ 1] for i, (source, _, _) in enumerate(sides)]
+        for i, (_, _, table) in enumerate(sides):
+            sent = np.exp(incoming[i] - incoming[i].max(axis=1, keepdims=True, initial=-np.inf)) @ table
+            messages[i] = np.log(sent / sent.max(axis=1, keepdims=True, initial=0) + 1e-300)
 
 
 def learn_field(docs: DataFrame, text_col: str = "text", max_documents: int = TRAINING_DOCUMENTS) -> Field:
-    """Fit the field on the pattern matches of about ``max_documents`` documents, taken by a hash."""
+    """Fit the field on the pattern matches of about ``max_documents`` documents, taken by a hash.
+
+    Copies of a document count once: a word is a cue by the number of different mentions beside it.
+    """
     share = F.lit(min(1.0, max_documents / max(1, docs.count())))
     rows = docs.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull() & sampled(F.col("text"), share))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [e for text in batch.column(0).to_pylist() for e in evidence(text, base_spans(text))]
-            what, key, value = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(what, pa.string()), pa.array(key, pa.string()), pa.array(value, pa.int32())],
-                                             names=["what", "key", "value"])
-
-    counts = rows.mapInArrow(count, "what string, key string, value int").groupBy("what", "key", "value").count()
-    return Field({(r["what"], r["key"], r["value"]): r["count"] for r in counts.collect()})
+            found: Counter = Counter()
+            for text in batch.column(0).to_pylist():
+                found.update(evidence(text, base_spans(text)))
+                words = Counter(match[0].lower() for match in WORD.finditer(text))
+                found.update({(word, NONE, 0): n for word, n in words.items()} | {("", NONE, 0): words.total()})
+            keys, kinds, mentions = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(kinds, pa.int32()), pa.array(mentions, pa.int64()),
+                                              pa.array(found.values(), pa.int64())], names=["key", "kind", "mention", "n"])
+
+    found = rows.mapInArrow(count, "key string, kind int, mention long, n long").groupBy("key", "kind", "mention").agg(F.sum("n").alias("n"))
+    counts = found.groupBy("key").agg(*[F.count_if(F.col("kind") == k).alias(KINDS[k]) for k in range(NONE)],
+                                      F.sum(F.when(F.col("kind") == NONE, F.col("n")).otherwise(0)).alias("words"))
+    cues = counts.filter((F.greatest(*KINDS) >= CUE_MENTIONS) | (F.col("key") == ""))
+    return Field({key: numbers for key, *numbers in cues.collect()})
 
 
 def written(spans: list[Span]) -> str:
