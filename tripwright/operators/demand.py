@@ -81,3 +81,34 @@ def route_fare_outliers(trips: DataFrame) -> DataFrame:
         *route, F.col("n").alias("route_trips"), "route_median", F.expr("q3 + 1.5 * (q3 - q1)").alias("upper_limit"))
     return (trips.join(limits, route).where(F.col("total_amount") - F.col("upper_limit") > ROUNDING)
             .select(*trips.columns, "route_trips", "route_median", "upper_limit"))
+
+
+def zone_demand_forecast(demand: DataFrame, proven_days: int = 28, ahead: int = 7) -> DataFrame:
+    """Expected pickups of each zone, for a service's last ``proven_days`` days and the ``ahead`` days after them.
+
+    ``demand`` holds ``service_type``, ``location_id``, ``day`` and ``pickups``. A forecast is
+    the service's recent level, times the zone's share of a year's pickups, times how busy that
+    day of the week is. It knows only days at least ``ahead`` days earlier, so the days
+    already past show how good it is.
+    """
+    demand = demand.select("service_type", "location_id", "day", "pickups")
+    coming = demand.groupBy("service_type", "location_id").agg(F.max("day").alias("last")).select(
+        "service_type", "location_id", F.explode(F.expr(f"sequence(last + 1, last + {ahead})")).alias("day"),
+        F.lit(None).cast("long").alias("pickups"))
+    demand = demand.union(coming)
+    by_day = F.unix_date("day")
+    year, recent = (-ahead - 363, -ahead), (-ahead - 27, -ahead)
+    service = Window.partitionBy("service_type").orderBy(by_day)
+    weekday = Window.partitionBy("service_type", F.dayofweek("day")).orderBy(by_day)
+    zone = Window.partitionBy("service_type", "location_id").orderBy(by_day)
+    # A row for each service and day.
+    days = demand.groupBy("service_type", "day").agg(F.sum("pickups").alias("total")).select(
+        "service_type", "day", F.sum("total").over(service.rangeBetween(*year)).alias("year_total"),
+        F.avg("total").over(service.rangeBetween(*year)).alias("usual"),
+        F.avg("total").over(service.rangeBetween(*recent)).alias("level"),
+        F.avg("total").over(weekday.rangeBetween(*year)).alias("weekday"),
+        F.row_number().over(Window.partitionBy("service_type").orderBy(F.desc("day"))).alias("from_end"))
+    expected = F.expr("year_pickups / nullif(year_total, 0) * coalesce(level, usual) * coalesce(weekday / nullif(usual, 0), 1)")
+    return (demand.withColumn("year_pickups", F.sum("pickups").over(zone.rangeBetween(*year)))
+            .join(F.broadcast(days.where(F.col("from_end") <= proven_days + ahead)), ["service_type", "day"])
+            .select("service_type", "location_id", "day", "pickups", F.coalesce(expected, F.lit(0.0)).alias("forecast")))

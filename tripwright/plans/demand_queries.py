@@ -56,6 +56,11 @@ WINDOW week AS (PARTITION BY g.service_type, g.location_id ORDER BY g.day
 """)
 
 
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cabs will be needed a week ahead, with the last four weeks' forecasts beside what happened."""
+    return demand.zone_demand_forecast(daily_zone_demand(spark, data_dir))
+
+
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips charged far above what their route normally costs, for a review of overcharges."""
     return demand.route_fare_outliers(inputs.valid(spark, data_dir))
