@@ -11,6 +11,7 @@ service).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +55,14 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+def start_batches(files: DataFrame, load: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                  available_now: bool, wait: bool) -> StreamingQuery:
+    """Hand each micro-batch to ``load``: all files there are now, or a batch a minute for good."""
+    writer = files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return _run(writer.start(), wait and available_now)
+
+
 def ingest_stream(spark: SparkSession, landing_dir: str, schema, service: str, table: str,
                   checkpoint_dir: str, run_id: str, ingested_at_utc: str, available_now: bool = True,
                   max_files: int | None = None, wait: bool = True) -> StreamingQuery:
@@ -65,10 +74,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, schema, service: str, t
     def load(batch: DataFrame, batch_id: int) -> None:
         W.replace_partitions(spark, conform_trips(newest_deliveries(batch), service, run_id, ingested_at_utc), table)
 
-    writer = (landing_stream(spark, landing_dir, schema, max_files).writeStream
-              .foreachBatch(load).option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), wait and available_now)
+    return start_batches(landing_stream(spark, landing_dir, schema, max_files), load, checkpoint_dir, available_now, wait)
 
 
 def obt_stream(spark: SparkSession, landing_dir: str, schema, service: str, table: str, zones: DataFrame,
@@ -93,10 +99,7 @@ def obt_stream(spark: SparkSession, landing_dir: str, schema, service: str, tabl
         finally:
             raw.unpersist()
 
-    writer = (landing_stream(spark, landing_dir, schema, max_files).writeStream
-              .foreachBatch(load).option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), wait and available_now)
+    return start_batches(landing_stream(spark, landing_dir, schema, max_files), load, checkpoint_dir, available_now, wait)
 
 
 def period_count_stream(spark: SparkSession, landings: dict, zones: DataFrame, table: str,
