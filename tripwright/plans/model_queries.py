@@ -15,6 +15,7 @@ from tripwright.operators import profile as P
 from tripwright.operators import sgd as G
 from tripwright.operators.walk_forward import backtest
 from tripwright.plans import modelling as M
+from tripwright.plans.saved_search import with_saved_search
 from tripwright.plans.trip_sql import with_obt
 
 FRAME_SQL_COLUMNS = ("total_amount, trip_distance, passenger_count, pickup_hour, day_of_week, month, year, "
@@ -200,6 +201,11 @@ def _ws(spark, data_dir) -> M.Workspace:
     return M.workspace(spark, data_dir)
 
 
+def _tuned(spark, data_dir) -> M.Workspace:
+    """The workspace with its tuned models; reports on the same rows share one search."""
+    return with_saved_search(_ws(spark, data_dir))
+
+
 def impute_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, column and original value: the text it becomes and its rows."""
     sp = M.splits(spark, data_dir)
@@ -457,7 +463,7 @@ def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline and the eight tuned models ranked by validation RMSE."""
-    board = M.leaderboard(_ws(spark, data_dir))
+    board = M.leaderboard(_tuned(spark, data_dir))
     return spark.createDataFrame([(r["model"], r["params"], r["rmse"], r["mae"], r["r2"], r["n_nonzero"], r["rank"])
                                   for r in board],
                                  "model string, params string, rmse double, mae double, r2 double, n_nonzero int, rank int")
@@ -465,7 +471,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best non-baseline model of the leaderboard and whether it beats the baseline."""
-    b = M.select_best(_ws(spark, data_dir))
+    b = M.select_best(_tuned(spark, data_dir))
     return spark.createDataFrame([(b["model"], b["params"], b["rmse"], b["beats_baseline"])],
                                  "model string, params string, rmse double, beats_baseline boolean")
 
@@ -483,7 +489,7 @@ def top_coefficients(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 def coefficient_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero coefficients of each tuned model, comparing the shrinkage of the penalties."""
-    ws = _ws(spark, data_dir)
+    ws = _tuned(spark, data_dir)
     rows = []
     for r in M.leaderboard(ws):
         if r["model"] == "baseline":
@@ -496,7 +502,7 @@ def coefficient_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected model refitted on train and validation with its own family and parameters."""
-    ws = _ws(spark, data_dir)
+    ws = _tuned(spark, data_dir)
     choice = M.select_best(ws)
     model = M.refit(ws, choice)
     rows = [(choice["model"], *r) for r in L.coefficient_rows(model, ws.names)]
@@ -505,7 +511,7 @@ def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refitted model against the baseline on the test year, with improvements."""
-    ws = _ws(spark, data_dir)
+    ws = _tuned(spark, data_dir)
     choice = M.select_best(ws)
     model = M.refit(ws, choice)
     scored = {r.model: r for r in L.metrics(ws.rows("test"), {"baseline": M.baseline_model(ws),
@@ -522,7 +528,7 @@ def test_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_split_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation errors of the selected model per service and pickup borough."""
-    ws = _ws(spark, data_dir)
+    ws = _tuned(spark, data_dir)
     model = M.select_best(ws)["fitted"]
     p = model.prediction()
     e = p - F.col("label")

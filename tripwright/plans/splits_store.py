@@ -20,6 +20,7 @@ from tripwright.operators import frame as FR
 from tripwright.operators import linear as L
 from tripwright.operators import profile as P
 from tripwright.plans import modelling as M
+from tripwright.plans.saved_search import with_saved_search
 from tripwright.sources import warehouse as W
 
 
@@ -114,7 +115,7 @@ def train_from_table(spark: SparkSession, table: str, root: str, rows_per_month:
         ws = M.workspace_from_splits(spark, saved)
         models = {"baseline": M.baseline_model(ws)}
         if counts.get("validation"):
-            choice = M.select_best(ws)
+            choice = M.select_best(with_saved_search(ws, f"{root.rstrip('/')}/searches"))
             name, models["model"], models["refit"] = choice["model"], choice["fitted"], M.refit(ws, choice)
         errors = {(r["split"], r["model"]): r["rmse"] for r in L.metrics(ws.fm, models, ["split"]).collect()}
     rows = []
@@ -136,7 +137,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, n: int = 50000, seed:
     run_dir = new_run_dir(spark, "modelling")
     sp = materialize(spark, f"{run_dir}/splits", lambda: M.frame(spark, data_dir), n, seed)
     P.profile_report(sp).write.parquet(f"{run_dir}/profile")
-    ws = M.workspace_from_splits(spark, sp)
+    ws = with_saved_search(M.workspace_from_splits(spark, sp))
     board = M.leaderboard(ws)
     choice = M.select_best(ws)
     final = M.refit(ws, choice)
