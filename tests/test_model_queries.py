@@ -2,7 +2,9 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import duck_views
+from tripwright.operators import profile as P
 from tripwright.plans import model_queries as MQ
+from tripwright.plans import modelling as M
 
 CASES = [
     (MQ.select_training_rows, MQ.SELECT_TRAINING_ROWS_SQL),
@@ -31,3 +33,20 @@ CASES = [
 def test_model_jobs_match_reference_sql(spark, sf_mid, job, sql):
     expected = duck_views(sf_mid).execute(sql).df()
     assert_same(job(spark, sf_mid), expected, digits=7)
+
+
+def test_profile_report_holds_every_section(spark, sf_small):
+    splits = M.splits(spark, sf_small)
+    report = P.profile_report(splits)
+    found = {(r.section, r.split, r.column, r.key): r.value for r in report.collect()}
+    sections = {"describe": P.describe_columns(splits), "box": P.box_stats(splits), "nulls": P.null_counts(splits),
+                "moments": P.shape_moments(splits)}
+    for section, frame in sections.items():
+        expected = {(section, r.split, r.column, key): r[key] for r in frame.collect() for key in frame.columns[2:]}
+        assert {k: v for k, v in found.items() if k[0] == section} == pytest.approx(expected)
+    rows = {r.split: r["count"] for r in splits.groupBy("split").count().collect()}
+    for split, count in rows.items():
+        for section in ("histogram", "log_histogram"):
+            assert sum(v for k, v in found.items() if k[:2] == (section, split) and k[3].startswith("rows")) == count
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") <= 16   # a few readings a section, not one for each statistic

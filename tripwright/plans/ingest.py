@@ -51,15 +51,16 @@ def ingest_zones(spark: SparkSession, zones: DataFrame, table: str) -> DataFrame
                                  "rows_read bigint, rows_written bigint, status string")
 
 
-def _period_rows(spark: SparkSession, table: str, periods: list[tuple[int, int]]) -> dict:
+def _stored_rows(spark: SparkSession, table: str, periods: list[tuple[int, int]], keys: Sequence[str]) -> dict:
+    """Rows that the raw table holds of ``periods``, counted by ``keys``; only those partitions are read."""
     if not periods:
         return {}
     cond = None
     for y, m in periods:
         c = (F.col("source_year") == y) & (F.col("source_month") == m)
         cond = c if cond is None else cond | c
-    counts = W.partition_counts(spark, table, ["source_year", "source_month"], cond).collect()
-    return {(r.source_year, r.source_month): r.rows for r in counts}
+    counts = W.partition_counts(spark, table, keys, cond).collect()
+    return {tuple(r[k] for k in keys): r.rows for r in counts}
 
 
 def ingest_trips(spark: SparkSession, delivered: DataFrame, service: str, table: str,
@@ -68,19 +69,21 @@ def ingest_trips(spark: SparkSession, delivered: DataFrame, service: str, table:
     """Load one service's delivered rows into its raw table; return the audit.
 
     Each distinct file in ``source_col`` is a monthly file whose YYYY-MM is
-    its period. Loaded periods are replaced; others are untouched.
+    its period. Loaded periods are replaced; others are untouched. The audit counts
+    the rows written of each file in the table itself; the rows deleted are those its
+    period held before, so two files of one period report the same ones.
     """
     conformed = conform_trips(delivered, service, run_id, ingested_at_utc, source_col)
     per_file = (conformed.groupBy("source_path", "source_year", "source_month")
                          .agg(F.count(F.lit(1)).alias("rows_read")).collect())
     periods = sorted({(r.source_year, r.source_month) for r in per_file})
-    before = _period_rows(spark, table, periods)
+    before = _stored_rows(spark, table, periods, ["source_year", "source_month"])
     W.replace_partitions(spark, conformed, table)
-    after = _period_rows(spark, table, periods)
+    after = _stored_rows(spark, table, periods, ["source_path", "source_year", "source_month"])
     rows = []
     for r in per_file:
         key = (r.source_year, r.source_month)
-        written = after.get(key, 0)
+        written = after.get((r.source_path, *key), 0)
         lost = r.rows_read - written
         pct = (lost / r.rows_read * 100.0) if r.rows_read else 0.0
         rows.append((service, r.source_year, r.source_month, r.source_path, before.get(key, 0),

@@ -92,7 +92,7 @@ def obt_stream(spark: SparkSession, landing_dir: str, schema, service: str, tabl
             scope = {(service, r.source_year, r.source_month) for r in periods}
             if not scope:
                 return
-            before = {k: v for k, v in B.partition_rows(spark, table).items() if k in scope}
+            before = B.partition_rows(spark, table, scope)
             built = B.build_obt(raw if service == "yellow" else None, raw if service == "green" else None,
                                 zones, dt.datetime.now().replace(microsecond=0))
             B.write_partitions(spark, table, built, scope, before)
