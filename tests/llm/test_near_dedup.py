@@ -54,6 +54,18 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_long_texts_meet_in_small_blocks(spark, monkeypatch):
+    """Made-up texts of 3,000 words, each like the next one only: blocks hold few of them, no link is lost."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 7000)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join([*words[200 * i:], *[f"x{j}" for j in range(200 * i)]]) for i in range(12)]
+    members = spark.createDataFrame([(1, i, i, 2996) for i in range(12)], "node long, class long, group long, n long")
+    links = near_dedup.compare_nodes(members, spark.createDataFrame(list(enumerate(texts)), "class long, text string"))
+    assert {(min(link), max(link)) for link in links.collect()} == {(i, i + 1) for i in range(11)}
+    found = by_id(near_dedup.near_duplicates(docs_of(spark, texts)))
+    assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == brute(texts)
+
+
 def test_odd_rows(spark):
     text = "one two three four five six seven"
     docs = docs_of(spark, [text, text, "other words", text, None], [4, 4, 4, None, 9])

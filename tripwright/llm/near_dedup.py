@@ -34,8 +34,9 @@ TREES, DEPTH = 12, 4
 HASHES = 128
 #: A node with more classes branches, as long as its path has a further token.
 NODE_LIMIT = 300
-#: Classes of a node that are compared with each other or with another such block in a task.
-BLOCK = 500
+#: Classes of a node that are compared with each other or with another such block in a task,
+#: and about how many shingles they have together.
+BLOCK, BLOCK_SHINGLES = 500, 1_000_000
 
 SPACE = re.compile("[ \t-\r]")
 RANDOM = np.random.default_rng(11)
@@ -177,17 +178,20 @@ def link_classes(nodes: DataFrame, classes: DataFrame, docs: DataFrame, percent:
     open_ends = placed.alias("x").join(
         placed.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.group") != F.col("y.group")) & alike("x", "y", percent),
         "left_semi")
-    more = compare_nodes(stored(open_ends.select("node", "class", "group"), "open"), texts, percent)
+    more = compare_nodes(stored(open_ends.select("node", "class", "group", "n"), "open"), texts, percent)
     return connected_components(links.select("a", "b").union(more))
 
 
 def compare_nodes(members: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (``a``, ``b``) that connect the groups within each node of ``members``, found on full sets.
 
-    A node of more than BLOCK members is cut into blocks, and every two blocks meet in a task
-    of their own: all pairs are compared, while no task holds more than two blocks.
+    A node of more than BLOCK members or BLOCK_SHINGLES shingles is cut into blocks, and every
+    two blocks meet in a group of their own: all pairs are compared, while a task holds no
+    more than two blocks at once, however long the texts are.
     """
-    sizes = members.groupBy("node").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES))
+    # More blocks than members would only stand empty.
+    sizes = members.groupBy("node").agg(F.least(blocks, F.count("*")).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     met = (members.join(sizes, "node")
            .select("node", "class", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
