@@ -10,7 +10,7 @@ from tripwright.operators import frame as FR
 from tripwright.operators import linear as L
 from tripwright.operators import profile as P
 from tripwright.operators import sgd as G
-from tripwright.operators.quantiles import box_stats, exact_quantiles
+from tripwright.operators.quantiles import box_stats, describe, exact_quantiles
 
 
 def _xy(spark, xs, ys):
@@ -130,6 +130,43 @@ def test_box_stats_constant_and_outliers(spark):
     assert o.upper_whisker == 8.0 and o.outliers_high == 1 and o.lower_whisker == 1.0
 
 
+def _counted_reads(spark, df):
+    """``df`` and a count of the rows that jobs read from it."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
+@pytest.mark.parametrize("summary", [describe, box_stats])
+def test_summaries_read_rows_once(spark, summary):
+    df, reads = _counted_reads(spark, spark.range(1000).selectExpr("id % 2 AS g", "id % 10 / 2.0D AS v"))
+    assert sorted(r.g for r in summary(df, ["g"], "v").collect()) == [0, 1]
+    assert reads.value == 1000
+
+
+def test_describe_moments_against_numpy(spark):
+    values = np.random.default_rng(1).normal(1e6, 0.5, size=2000).round(2)
+    rows = [("many", float(v)) for v in values] + [("same", 0.1)] * 3 + [("one", 4.0)]
+    got = {r.g: r for r in describe(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()}
+    assert got["many"]["mean"] == pytest.approx(values.mean(), rel=1e-12)
+    assert got["many"]["std"] == pytest.approx(values.std(ddof=1), rel=1e-9)
+    assert (got["same"]["mean"], got["same"]["std"], got["one"]["std"]) == (0.1, 0.0, None)
+
+
+def test_quantiles_of_extreme_values_and_null_keys(spark):
+    values = [-math.inf, -1e300, -2.5, -5e-324, 0.0, 5e-324, 1.0, 1e300, math.inf]
+    df = spark.createDataFrame([(None, v) for v in values], "g string, v double")
+    probs = [i / 8 for i in range(9)]
+    for limit in (0, 100):
+        row = exact_quantiles(df, ["g"], "v", probs, in_memory_limit=limit).first()
+        assert list(row)[2:] == values, limit
+
+
 def test_shape_moments_example(spark):
     df = spark.createDataFrame([("train", float(v)) for v in [1, 2, 4, 10]], "split string, total_amount double")
     r = {x.column: x for x in P.shape_moments(df).collect()}["total_amount"]
@@ -158,8 +195,7 @@ def _frame_rows(spark, months):
     for (y, m), count in months.items():
         for i in range(count):
             rows.append((float(i % 50 + 5), 1.0, 1, 10, 2, m, y, 0, 0, "yellow", 2, "Standard rate", "B", f"Z{i % 7}"))
-    from tripwright import schemas as S
-    return spark.createDataFrame(rows, S.struct(S.FRAME_COLUMNS))
+        return spark.createDataFrame(rows, S.struct(S.FRAME_COLUMNS))
 
 
 def test_sample_per_period_counts_and_determinism(spark):
