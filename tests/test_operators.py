@@ -1,8 +1,10 @@
 """Operator tests on small rows built here, with brute-force or closed-form answers."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +169,19 @@ def test_quantiles_of_extreme_values_and_null_keys(spark):
         assert list(row)[2:] == values, limit
 
 
+def test_partial_statistics_of_many_groups_stay_small():
+    groups, p = 500, 50
+    rows = pa.RecordBatch.from_pydict({"g": list(range(groups)), "features": [[1.0] * p] * groups, "label": [1.0] * groups})
+    vectors = groups * (3 + 2 * p + p * p) * 8
+    tracemalloc.start()
+    try:
+        n = sum(batch.num_rows for batch in L._partial_stats(["g"])([rows]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == groups and peak < 2 * vectors
+
+
 def test_shape_moments_example(spark):
     df = spark.createDataFrame([("train", float(v)) for v in [1, 2, 4, 10]], "split string, total_amount double")
     r = {x.column: x for x in P.shape_moments(df).collect()}["total_amount"]
