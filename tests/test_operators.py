@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tripwright import schemas as S
 from tripwright.operators import frame as FR
 from tripwright.operators import linear as L
 from tripwright.operators import profile as P
 from tripwright.operators import sgd as G
+from tripwright.operators.features import fit_features
 from tripwright.operators.quantiles import box_stats, describe, exact_quantiles
 
 
@@ -169,6 +171,15 @@ def test_quantiles_of_extreme_values_and_null_keys(spark):
         assert list(row)[2:] == values, limit
 
 
+def test_features_read_train_rows_three_times(spark):
+    train = spark.range(100).selectExpr(
+        "CAST(id AS double) AS trip_distance", *[f"CAST(id % 5 AS int) AS {c}" for c in S.NUMERIC_FEATURES[1:]],
+        *[f"CAST(id % 3 AS string) AS {c}" for c in S.CATEGORICAL_FEATURES])
+    df, reads = _counted_reads(spark, train)
+    assert fit_features(df).medians["trip_distance"] == 49.5
+    assert reads.value == 300  # medians, scaling, categories
+
+
 def test_partial_statistics_of_many_groups_stay_small():
     groups, p = 500, 50
     rows = pa.RecordBatch.from_pydict({"g": list(range(groups)), "features": [[1.0] * p] * groups, "label": [1.0] * groups})
@@ -210,7 +221,8 @@ def _frame_rows(spark, months):
     for (y, m), count in months.items():
         for i in range(count):
             rows.append((float(i % 50 + 5), 1.0, 1, 10, 2, m, y, 0, 0, "yellow", 2, "Standard rate", "B", f"Z{i % 7}"))
-        return spark.createDataFrame(rows, S.struct(S.FRAME_COLUMNS))
+    from tripwright import schemas as S
+    return spark.createDataFrame(rows, S.struct(S.FRAME_COLUMNS))
 
 
 def test_sample_per_period_counts_and_determinism(spark):
