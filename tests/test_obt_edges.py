@@ -153,3 +153,11 @@ def test_not_null_columns_hold_on_the_tables(spark, request, which):
     obt = inputs.obt(spark, request.getfixturevalue(which))
     nulls = obt.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL]).first().asDict()
     assert all(v == 0 for v in nulls.values()), nulls
+
+
+def test_rows_are_gathered_while_narrow(spark):
+    raw = conform_trips(spark.createDataFrame([tuple(BASE[f.name] for f in YELLOW.fields)], YELLOW), "yellow", "run", "")
+    zones = conform_zones(spark.createDataFrame([(1, "B1", "Z1", None)], "LocationID int, Borough string, Zone string, service_zone string"))
+    wide = build_obt(raw, None, zones, gather=True)
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert "trip_id" in plan.split("RebalancePartitions")[0] and "trip_id" not in plan.split("RebalancePartitions")[1]

@@ -78,7 +78,7 @@ def ingest_trips(spark: SparkSession, delivered: DataFrame, service: str, table:
                          .agg(F.count(F.lit(1)).alias("rows_read")).collect())
     periods = sorted({(r.source_year, r.source_month) for r in per_file})
     before = _stored_rows(spark, table, periods, ["source_year", "source_month"])
-    W.replace_partitions(spark, conformed, table)
+    W.replace_partitions(spark, W.gather(spark, conformed, table), table)
     after = _stored_rows(spark, table, periods, ["source_path", "source_year", "source_month"])
     rows = []
     for r in per_file:

@@ -74,7 +74,7 @@ def score_stream(spark: SparkSession, landing_dir: str, schema, service: str, mo
             # A row for each monthly file.
             periods = raw.select("source_year", "source_month").dropna().distinct().collect()
             trips = build_obt(raw if service == "yellow" else None, raw if service == "green" else None, zones)
-            written = W.replace_partitions(spark, score_trips(trips, features, model), table)
+            written = W.replace_partitions(spark, W.gather(spark, score_trips(trips, features, model), table), table)
             W.empty_partitions(spark, table, [{"partition_year": year, "partition_month": month, "service_type": service}
                                               for year, month in periods if (year, month, service) not in written])
         finally:

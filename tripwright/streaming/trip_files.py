@@ -72,7 +72,8 @@ def ingest_stream(spark: SparkSession, landing_dir: str, schema, service: str, t
     untouched.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        W.replace_partitions(spark, conform_trips(newest_deliveries(batch), service, run_id, ingested_at_utc), table)
+        rows = conform_trips(newest_deliveries(batch), service, run_id, ingested_at_utc)
+        W.replace_partitions(spark, W.gather(spark, rows, table), table)
 
     return start_batches(landing_stream(spark, landing_dir, schema, max_files), load, checkpoint_dir, available_now, wait)
 
@@ -94,7 +95,7 @@ def obt_stream(spark: SparkSession, landing_dir: str, schema, service: str, tabl
                 return
             before = B.partition_rows(spark, table, scope)
             built = B.build_obt(raw if service == "yellow" else None, raw if service == "green" else None,
-                                zones, dt.datetime.now().replace(microsecond=0))
+                                zones, dt.datetime.now().replace(microsecond=0), gather=True)
             B.write_partitions(spark, table, built, scope, before)
         finally:
             raw.unpersist()
