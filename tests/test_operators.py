@@ -153,6 +153,13 @@ def test_summaries_read_rows_once(spark, summary):
     assert reads.value == 1000
 
 
+def test_box_plots_of_several_columns_read_rows_once(spark):
+    numbers = [f"CAST(id % 5 AS double) AS {c}" for c in P.NUMERIC_WITH_TARGET]
+    df, reads = _counted_reads(spark, spark.range(100).selectExpr("'train' AS split", *numbers))
+    assert [(r.median, r.upper_whisker) for r in P.box_stats(df).collect()] == [(2.0, 4.0)] * len(numbers)
+    assert reads.value == 100
+
+
 def test_describe_moments_against_numpy(spark):
     values = np.random.default_rng(1).normal(1e6, 0.5, size=2000).round(2)
     rows = [("many", float(v)) for v in values] + [("same", 0.1)] * 3 + [("one", 4.0)]
