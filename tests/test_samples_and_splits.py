@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tripwright import schemas as S
+from tripwright import schemas as S, session
 from tripwright.operators import frame as FR
 from tripwright.plans import inputs
 from tripwright.plans import rebuild as B
@@ -34,6 +34,22 @@ def test_copies_of_a_row_are_drawn_apart(spark, sf_small, monkeypatch):
     assert FR.sample_per_period(frame, 5000).count() == 520
 
 
+def test_splits_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeypatch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(session, "FOLDED_BYTES", 20_000)
+    spark.sparkContext.setJobGroup("folded", "splits in small pieces")
+    try:
+        M.splits(spark, sf_small)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("folded") for s in tracker.getJobInfo(job).stageIds]
+    size = os.path.getsize(f"{sf_small}/yellow_tripdata.parquet")
+    assert max(s.numTasks for s in stages if s) >= size // 20_000 > 2
+    assert spark.conf.get(setting) == before
+
+
 def test_saved_splits_are_reused_until_rows_are_lost(spark, sf_small, tmp_path):
     built = []
 

@@ -21,6 +21,7 @@ from tripwright.operators import linear as L
 from tripwright.operators import profile as P
 from tripwright.plans import modelling as M
 from tripwright.plans.saved_search import with_saved_search
+from tripwright.session import narrow_file_splits
 from tripwright.sources import warehouse as W
 
 
@@ -69,7 +70,8 @@ def materialize(spark: SparkSession, root: str, frame: Callable[[], DataFrame],
         out = FR.dedup_splits(FR.split_by_year(sample))
         target = f"{root}/v-{uuid.uuid4().hex[:12]}"
         out.limit(0).write.parquet(f"{target}/schema")
-        out.write.partitionBy("split").parquet(f"{target}/data")
+        with narrow_file_splits(spark):
+            out.write.partitionBy("split").parquet(f"{target}/data")
         found = split_rows(spark, target)
         counts = [(split, found.get(split, 0)) for split in FR.SPLITS]
         # Written last: without it the version doesn't count.
