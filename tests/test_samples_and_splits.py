@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripwright import schemas as S, session
 from tripwright.operators import frame as FR
 from tripwright.plans import inputs
+from tripwright.plans import model_queries as MQ
 from tripwright.plans import rebuild as B
 from tripwright.plans import splits_store as ST
 from tripwright.plans import modelling as M
@@ -34,22 +35,38 @@ def test_copies_of_a_row_are_drawn_apart(spark, sf_small, monkeypatch):
     assert FR.sample_per_period(frame, 5000).count() == 520
 
 
-def test_splits_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeypatch):
-    setting = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(setting)
-    monkeypatch.setattr(session, "FOLDED_BYTES", 20_000)
-    spark.sparkContext.setJobGroup("folded", "splits in small pieces")
+def _most_tasks(spark, group, run):
+    """Tasks of the largest stage that ``run`` starts."""
+    spark.sparkContext.setJobGroup(group, "splits in small pieces")
     try:
-        M.splits(spark, sf_small)
+        run()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     tracker = spark.sparkContext.statusTracker()
-    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("folded") for s in tracker.getJobInfo(job).stageIds]
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return max(s.numTasks for s in stages if s)
+
+
+def test_splits_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeypatch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(session, "FOLDED_BYTES", 20_000)
     size = os.path.getsize(f"{sf_small}/yellow_tripdata.parquet")
-    assert max(s.numTasks for s in stages if s) >= size // 20_000 > 2
+    assert _most_tasks(spark, "folded", lambda: M.splits(spark, sf_small)) >= size // 20_000 > 2
     assert spark.conf.get(setting) == before
 
 
+@pytest.mark.parametrize("query", [
+    MQ.feature_matrix,
+], ids=lambda query: query.__name__)
+def test_queries_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeypatch, query):
+    monkeypatch.setattr(session, "FOLDED_BYTES", 4_000)
+    pieces = os.path.getsize(f"{sf_small}/yellow_tripdata.parquet") // 4_000
+    # No other stage has as many tasks: shuffles are dealt to fewer partitions.
+    assert pieces > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert _most_tasks(spark, query.__name__, lambda: query(spark, sf_small)) >= pieces
+
+
 def test_saved_splits_are_reused_until_rows_are_lost(spark, sf_small, tmp_path):
     built = []
 
