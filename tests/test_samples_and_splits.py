@@ -59,6 +59,7 @@ def test_splits_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeyp
 @pytest.mark.parametrize("query", [
     MQ.feature_matrix,
     MQ.fit_elastic_net,
+    MQ.fit_lasso,
 ], ids=lambda query: query.__name__)
 def test_queries_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeypatch, query):
     monkeypatch.setattr(session, "FOLDED_BYTES", 4_000)
