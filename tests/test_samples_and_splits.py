@@ -67,6 +67,7 @@ def test_splits_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeyp
     MQ.holdout_grid_search_ridge,
     MQ.holdout_grid_search_sgd,
     MQ.impute_median,
+    MQ.lasso_path,
 ], ids=lambda query: query.__name__)
 def test_queries_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeypatch, query):
     monkeypatch.setattr(session, "FOLDED_BYTES", 4_000)
