@@ -68,6 +68,7 @@ def test_splits_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeyp
     MQ.holdout_grid_search_sgd,
     MQ.impute_median,
     MQ.lasso_path,
+    MQ.mean_baseline,
 ], ids=lambda query: query.__name__)
 def test_queries_fold_repeated_rows_of_small_file_pieces(spark, sf_small, monkeypatch, query):
     monkeypatch.setattr(session, "FOLDED_BYTES", 4_000)
